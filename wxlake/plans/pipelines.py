@@ -106,7 +106,11 @@ class ProgressLog:
         return {int(r.key) for r in df.where(F.col("task") == task).select("key").distinct().collect()}
 
     def mark(self, task: str, key: int) -> None:
-        self.spark.createDataFrame([(task, int(key))], "task string, key long").write.mode("append").parquet(self.path)
+        self.mark_all(task, [key])
+
+    def mark_all(self, task: str, keys: list[int]) -> None:
+        rows = [(task, int(k)) for k in keys]
+        self.spark.createDataFrame(rows, "task string, key long").write.mode("append").parquet(self.path)
 
 
 def backfill(spark: SparkSession, lines_for_year: Callable[[int], DataFrame], lake: str,
