@@ -20,7 +20,6 @@ from wxlake.operators.stations import small_side, unique_stations
 from wxlake.operators.versions import count_copies, latest_versions
 from wxlake.plans.sql_fragments import DATE_EXPR, USABLE_CTE
 from wxlake.schemas import HEADER_LINE, KNOWN_ELEMENTS, MISSING_VALUE, OBSERVATION_FIELDS, READING_FIELDS
-from wxlake.sinks.writers import append_table
 from wxlake.sources.lake import read_table
 from wxlake.sources.observations import clean_line, parse_number
 from wxlake.functions.columns import strip_quotes
@@ -52,15 +51,20 @@ def validate_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
                      "obs_date", reason.alias("reason"))
 
 
-def split_to_tables(validated: DataFrame, clean_table: str, quarantine_table: str) -> None:
-    """Write rows with null ``reason`` to one table and the rest to another.
+def split_to_tables(spark: SparkSession, rows: DataFrame, good: F.Column, root: str,
+                    good_table: str, bad_table: str) -> None:
+    """Write rows once, split into a good and a bad catalog table.
 
-    The validated rows are checkpointed first, so both writes read one
-    stored result and the counts add up to the input.
+    One pass writes every row under ``{root}/route=good`` or ``route=bad``;
+    the two tables are defined over those folders, so the rows add up to the
+    input without computing the split twice or copying it to a checkpoint.
     """
-    stored = validated.checkpoint(eager=True)
-    append_table(stored.where(F.col("reason").isNull()).drop("reason"), clean_table)
-    append_table(stored.where(F.col("reason").isNotNull()), quarantine_table)
+    route = F.when(good, F.lit("good")).otherwise(F.lit("bad"))
+    rows.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(root)
+    for table, folder in [(good_table, "good"), (bad_table, "bad")]:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        schema = spark.read.parquet(root).drop("route").schema
+        spark.catalog.createTable(table, path=f"{root}/route={folder}", source="parquet", schema=schema)
 
 
 # Strict shapes of the raw observation fields.
@@ -339,26 +343,18 @@ def run_validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark)
     validated = validate_readings(_readings(spark, tables_dir), _stations(spark, tables_dir))
     clean, quarantine = ws.table("readings_clean"), ws.table("readings_quarantine")
-    split_to_tables(validated, clean, quarantine)
-    return spark.table(clean).withColumn("reason", F.lit(None).cast("string")).unionByName(spark.table(quarantine))
+    split_to_tables(spark, validated, F.col("reason").isNull(), ws.path("validated"), clean, quarantine)
+    return spark.table(clean).unionByName(spark.table(quarantine))
 
 
 def run_quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strictly parse raw lines into a typed table and a quarantine table; return one row per line."""
     ws = new_workspace(spark)
-    parsed = quarantine_bad_lines(read_table(spark, tables_dir, "reading_lines")).checkpoint(eager=True)
+    parsed = quarantine_bad_lines(read_table(spark, tables_dir, "reading_lines"))
     typed, quarantine = ws.table("lines_typed"), ws.table("lines_quarantine")
-    append_table(parsed.where(F.col("reason").isNull()).drop("reason", "line"), typed)
-    append_table(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_year", "line", "reason"),
-                 quarantine)
-    good = spark.table(typed).withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.table(quarantine).select("line_id", "file_year", "reason",
-                                         *[F.lit(None).cast(t).alias(c) for c, t in [
-                                             ("station_id", "string"), ("date_str", "string"),
-                                             ("element", "string"), ("value", "double"),
-                                             ("m_flag", "string"), ("q_flag", "string"),
-                                             ("s_flag", "string"), ("obs_time", "string")]])
-    return good.unionByName(bad).select("line_id", "file_year", "reason", *OBSERVATION_FIELDS)
+    split_to_tables(spark, parsed, F.col("reason").isNull(), ws.path("lines"), typed, quarantine)
+    both = spark.table(typed).unionByName(spark.table(quarantine))
+    return both.select("line_id", "file_year", "reason", *OBSERVATION_FIELDS)
 
 
 def run_dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
