@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__.removeprefix("run_") for c in CASES])
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql_statement(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), sql)
 

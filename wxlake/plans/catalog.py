@@ -218,7 +218,7 @@ def idw_daily_grid(readings: DataFrame, stations: DataFrame, radius_km: float =
                     "obs_date", tavg.alias("tavg_c"), "n_stations")
 
 
-# DuckDB reference statements ----------------------------------------------------------
+# DuckDB statements restating each job --------------------------------------------
 
 _FILE_ROWS_CTE = r"""
 lines AS (SELECT line_no, line FROM station_lines

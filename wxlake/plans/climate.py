@@ -276,7 +276,7 @@ def station_trend(readings: DataFrame, min_dates: int = 300, min_years: int = 3)
     )
 
 
-# DuckDB reference statements ----------------------------------------------------------
+# DuckDB statements restating each job --------------------------------------------
 
 ELEMENT_INVENTORY_SQL = f"""WITH {USABLE_CTE}
 SELECT station_id, element, CAST(min(year(obs_date)) AS INTEGER) AS first_year,

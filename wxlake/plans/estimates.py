@@ -130,7 +130,7 @@ def stratified_sample(df: DataFrame, stratum: F.Column, fraction: float = 0.01,
     return sure.select(*cols, "_stratum").unionByName(band.select(*cols, "_stratum"))
 
 
-# DuckDB reference statement for the exact row counts behind the approximate distinct keys.
+# DuckDB statement for the exact row counts behind the approximate distinct keys.
 APPROX_DISTINCT_KEYS_ROWS_SQL = """
 SELECT file_year, count(DISTINCT (station_id, date_str, element)) AS exact_keys, count(*) AS n_rows
 FROM readings WHERE station_id IS NOT NULL AND date_str IS NOT NULL AND element IS NOT NULL

@@ -230,7 +230,7 @@ def station_clusters(readings: DataFrame, stations: DataFrame, k: int = 6, seed:
     )
 
 
-# DuckDB reference statements ----------------------------------------------------------
+# DuckDB statements restating each job --------------------------------------------
 
 PRECIP_MARKOV_CHAIN_SQL = f"""WITH {DAILY_CTE},
 p AS (SELECT station_id, obs_date, value > 0 AS wet FROM daily WHERE element = 'PRCP'),

@@ -209,7 +209,7 @@ def enrich_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return readings.select(*READING_FIELDS).join(st, "station_id", "inner")
 
 
-# DuckDB reference statements ----------------------------------------------------------
+# DuckDB statements restating each job --------------------------------------------
 
 VALIDATE_READINGS_SQL = f"""
 SELECT r.station_id, r.date_str, r.element, r.value, r.file_year, r.published_at,

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference statements that test the jobs.
+"""Shared DuckDB SQL fragments for the statements that test the jobs.
 
 The statements restate each report's definition in plain SQL, row by row,
 so the DataFrame plans can be checked against an independent engine.
