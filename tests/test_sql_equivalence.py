@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from wxlake.plans import catalog, climate, increments, models, quality, reports
+from wxlake.plans import catalog, climate, increments, models, pipelines, quality, reports
 
 CASES = [
     (reports.run_yearly_temperature, reports.YEARLY_TEMPERATURE_SQL),
@@ -58,6 +58,17 @@ CASES = [
     (models.run_tavg_gap_interpolation, models.TAVG_GAP_INTERPOLATION_SQL),
     (models.run_tavg_regressor, models.TAVG_REGRESSOR_SQL),
     (increments.run_incremental_load, increments.INCREMENTAL_LOAD_SQL),
+    (pipelines.run_ingest_year, pipelines.INGEST_YEAR_SQL),
+    (pipelines.run_csv_to_parquet, pipelines.CSV_TO_PARQUET_SQL),
+    (pipelines.run_reingest_year, pipelines.REINGEST_YEAR_SQL),
+    (pipelines.run_backfill_years, pipelines.BACKFILL_YEARS_SQL),
+    (pipelines.run_backfill_restart, pipelines.BACKFILL_YEARS_SQL),
+    (pipelines.run_scan_csv_raw, pipelines.SCAN_CSV_RAW_SQL),
+    (pipelines.run_load_stations, pipelines.LOAD_STATIONS_SQL),
+    (pipelines.run_load_country_table, pipelines.LOAD_COUNTRY_TABLE_SQL),
+    (pipelines.run_append_country_twice, pipelines.APPEND_COUNTRY_TWICE_SQL),
+    (pipelines.run_export_csv_gzip, pipelines.EXPORT_CSV_GZIP_SQL),
+    (pipelines.run_publish_yearly_reports, pipelines.PUBLISH_YEARLY_REPORTS_SQL),
 ]
 
 

@@ -373,3 +373,72 @@ __all__ = [
     "publish_yearly_reports",
     "rebuild_daily_table",
 ]
+
+
+# DuckDB statements restating each job --------------------------------------------
+
+# Observation lines parsed by the ingest rules: one leading U+FEFF and one trailing
+# carriage return removed, empty and header lines dropped, split on commas, whole-field
+# quotes removed, empty or missing fields null, value a plain decimal or null.
+PARSED_LINES_CTE = r"""
+c AS (SELECT line_id, file_year,
+             regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS l FROM reading_lines),
+k AS (SELECT line_id, file_year,
+             [regexp_replace(x, '^"(.*)"$', '\1', 's') FOR x IN string_split(l, ',')] AS fs
+      FROM c WHERE l <> '' AND l <> 'ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME'),
+parsed AS (SELECT line_id, file_year,
+             nullif(fs[1], '') AS station_id, nullif(fs[2], '') AS date_str, nullif(fs[3], '') AS element,
+             CASE WHEN regexp_full_match(fs[4], '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(fs[4] AS DOUBLE) END AS value,
+             nullif(fs[5], '') AS m_flag, nullif(fs[6], '') AS q_flag, nullif(fs[7], '') AS s_flag,
+             nullif(fs[8], '') AS obs_time
+           FROM k)"""
+
+_EIGHT = "station_id, date_str, element, value, m_flag, q_flag, s_flag, obs_time"
+
+INGEST_YEAR_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code, file_year FROM parsed WHERE file_year = 2022"""
+
+CSV_TO_PARQUET_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code FROM parsed WHERE file_year = 2023"""
+
+REINGEST_YEAR_SQL = f"""WITH {PARSED_LINES_CTE.replace("FROM reading_lines", "FROM reading_lines WHERE file_year = 2021 OR (file_year = 2022 AND NOT starts_with(line, 'US'))")}
+SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code, file_year FROM parsed"""
+
+BACKFILL_YEARS_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT {_EIGHT} FROM parsed WHERE file_year BETWEEN 2020 AND 2023 AND starts_with(station_id, 'VM')"""
+
+SCAN_CSV_RAW_SQL = r"""
+WITH c AS (SELECT regexp_replace(line, '\r$', '') AS l FROM reading_lines),
+k AS (SELECT [regexp_replace(x, '^"(.*)"$', '\1', 's') FOR x IN string_split(l, ',')] AS fs FROM c WHERE l <> '')
+SELECT nullif(fs[1], '') AS _c0, nullif(fs[2], '') AS _c1, nullif(fs[3], '') AS _c2, nullif(fs[4], '') AS _c3,
+       nullif(fs[5], '') AS _c4, nullif(fs[6], '') AS _c5, nullif(fs[7], '') AS _c6, nullif(fs[8], '') AS _c7
+FROM k"""
+
+LOAD_STATIONS_SQL = r"""
+SELECT regexp_replace(substr(line, 1, 11), '^\s+|\s+$', '', 'g') AS station_id,
+       regexp_replace(substr(line, 1, 2), '^\s+|\s+$', '', 'g') AS country_code,
+       regexp_replace(substr(line, 13, 8), '^\s+|\s+$', '', 'g') AS lat,
+       regexp_replace(substr(line, 22, 9), '^\s+|\s+$', '', 'g') AS lon,
+       regexp_replace(substr(line, 32, 6), '^\s+|\s+$', '', 'g') AS elevation,
+       regexp_replace(substr(line, 39, 2), '^\s+|\s+$', '', 'g') AS state,
+       regexp_replace(substr(line, 42, 30), '^\s+|\s+$', '', 'g') AS name,
+       regexp_replace(substr(line, 73, 3), '^\s+|\s+$', '', 'g') AS gsn,
+       regexp_replace(substr(line, 77, 3), '^\s+|\s+$', '', 'g') AS hcn_crn,
+       regexp_replace(substr(line, 81, 5), '^\s+|\s+$', '', 'g') AS wmo_id
+FROM station_lines WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''"""
+
+LOAD_COUNTRY_TABLE_SQL = f"""
+SELECT {_EIGHT} FROM readings WHERE file_year = 2022 AND substr(station_id, 1, 2) = 'VM'"""
+
+APPEND_COUNTRY_TWICE_SQL = f"{LOAD_COUNTRY_TABLE_SQL}\nUNION ALL{LOAD_COUNTRY_TABLE_SQL}"
+
+EXPORT_CSV_GZIP_SQL = f"SELECT {_EIGHT}, file_year FROM readings WHERE file_year = 2022"
+
+PUBLISH_YEARLY_REPORTS_SQL = """
+SELECT r.file_year, r.station_id, r.element,
+       CAST(year(CASE WHEN regexp_full_match(r.date_str, '[0-9]{8}')
+                      THEN try_strptime(r.date_str, '%Y%m%d') END) AS INTEGER) AS year,
+       s.name AS city, avg(r.value) / 10 AS average_tmp, max(r.value) / 10 AS max_tmp, min(r.value) / 10 AS min_tmp
+FROM readings r JOIN stations s ON r.station_id = s.station_id
+WHERE starts_with(r.station_id, 'VM') AND r.element = 'TAVG' AND r.file_year BETWEEN 2020 AND 2023
+GROUP BY ALL"""
