@@ -152,3 +152,10 @@ def test_yearly_temperature_fixture(spark):
     rows = {(r.station_id, r.year): r for r in reports.yearly_temperature(readings, stations).collect()}
     assert rows[("VMM00000001", 2020)].average_tmp == 17.5
     assert rows[("VMM00000002", 2020)].max_tmp == 27.0
+
+
+def test_legacy_names_are_renamed(spark):
+    from wxlake.sources import with_clean_names
+
+    df = spark.createDataFrame([("VMM00000001", "H", "0700")], "StationId string, `M-Flag` string, `Obs-Time` string")
+    assert with_clean_names(df).columns == ["station_id", "m_flag", "obs_time"]

@@ -27,6 +27,27 @@ OBSERVATION_SCHEMA = T.StructType(
     ]
 )
 
+# Column names used by earlier loads of the same data, mapped to the names used here.
+LEGACY_NAMES = {
+    "StationId": "station_id",
+    "DateStr": "date_str",
+    "Element": "element",
+    "Value": "value",
+    "M-Flag": "m_flag",
+    "Q-Flag": "q_flag",
+    "S-Flag": "s_flag",
+    "Obs-Time": "obs_time",
+    "M_Flag": "m_flag",
+    "Q_Flag": "q_flag",
+    "S_Flag": "s_flag",
+    "Obs_Time": "obs_time",
+    "countryCode": "country_code",
+    "stationId": "station_id",
+    "long": "lon",
+    "hcnCrn": "hcn_crn",
+    "wmoId": "wmo_id",
+}
+
 # Observation rows as kept in the lake and in the readings feed.
 READING_FIELDS = OBSERVATION_FIELDS + ["file_year", "published_at"]
 

@@ -8,6 +8,7 @@ from wxlake.sources.observations import (
     read_observation_csv,
     read_observation_files,
     read_raw_csv,
+    with_clean_names,
 )
 from wxlake.sources.stations import parse_station_lines, read_station_file
 
@@ -23,4 +24,5 @@ __all__ = [
     "read_station_file",
     "read_table",
     "scan_lake",
+    "with_clean_names",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.functions.columns import strip_quotes
-from wxlake.schemas import HEADER_LINE, OBSERVATION_FIELDS, OBSERVATION_SCHEMA
+from wxlake.schemas import HEADER_LINE, LEGACY_NAMES, OBSERVATION_FIELDS, OBSERVATION_SCHEMA
 
 # A number as written in the files: optional sign, digits, optional fraction.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -104,3 +104,8 @@ def read_observation_csv(spark: SparkSession, paths: str | list[str], *, header:
         .csv(paths)
         .select(*OBSERVATION_FIELDS)
     )
+
+
+def with_clean_names(df: DataFrame) -> DataFrame:
+    """Rename columns written under earlier names (``StationId``, ``M-Flag``, ...) to snake_case."""
+    return df.withColumnsRenamed({old: new for old, new in LEGACY_NAMES.items() if old in df.columns})
