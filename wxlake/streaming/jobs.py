@@ -53,6 +53,19 @@ def _batch_writer(path: str, partition: list[str] | None = None) -> Callable[[Da
     return write
 
 
+def _routed_batch_writer(root: str, route: F.Column) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink splitting each batch by ``route`` in one write.
+
+    Rows land under ``{root}/route=R/batch_id=N``, so each route folder is a
+    table of its own, and a replayed batch overwrites only its own folders.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("route", route).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("route", "batch_id").parquet(root))
+    return write
+
+
 def _replace_keys(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink keeping one row per key: rows of the batch replace stored ones.
 
@@ -124,15 +137,14 @@ def route_late(rows: DataFrame) -> DataFrame:
                        F.when(d.isNotNull(), delay).alias("delay_h"), route.alias("route"))
 
 
-def start_late_quarantine(arrivals: DataFrame, main: str, quarantine: str, checkpoint: str,
+def start_late_quarantine(arrivals: DataFrame, root: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Route arriving readings: on-time rows to the main table, late and undated rows to quarantine."""
-    main_w, quarantine_w = _batch_writer(main), _batch_writer(quarantine)
+    """Route arriving readings in one write per batch: on-time rows to ``{root}/route=main``,
+    late and undated rows to ``{root}/route=quarantine``."""
+    sink = _routed_batch_writer(root, F.when(F.col("reason") == "on_time", "main").otherwise("quarantine"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        routed = route_late(df).checkpoint(eager=True)
-        main_w(routed.where(F.col("route") == "on_time"), batch_id)
-        quarantine_w(routed.where(F.col("route") != "on_time"), batch_id)
+        sink(route_late(df).withColumnRenamed("route", "reason"), batch_id)
     return _start(arrivals.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
@@ -176,15 +188,14 @@ def start_yearly_temperature(arrivals: DataFrame, stations: DataFrame, table: st
     return _start(w, checkpoint, available_now)
 
 
-def start_validate_readings(arrivals: DataFrame, stations: DataFrame, clean: str, quarantine: str,
+def start_validate_readings(arrivals: DataFrame, stations: DataFrame, root: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Validate arriving readings against the static station catalog (same rules as batch)."""
-    clean_w, quarantine_w = _batch_writer(clean), _batch_writer(quarantine)
+    """Validate arriving readings against the static station catalog (same rules as batch),
+    clean rows to ``{root}/route=main`` and the rest to ``{root}/route=quarantine``."""
+    sink = _routed_batch_writer(root, F.when(F.col("reason").isNull(), "main").otherwise("quarantine"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        checked = validate_readings(df, stations).checkpoint(eager=True)
-        clean_w(checked.where(F.col("reason").isNull()), batch_id)
-        quarantine_w(checked.where(F.col("reason").isNotNull()), batch_id)
+        sink(validate_readings(df, stations), batch_id)
     return _start(arrivals.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
