@@ -113,6 +113,7 @@ def _auc(scores, labels):
 def test_qc_classifier_beats_group_rate_baseline(spark, small_dir):
     scored = models.run_qc_flag_classifier(spark, small_dir)
     readings = spark.read.parquet(f"{small_dir}/readings.parquet")
+    assert scored.count() == models._qc_rows(readings).where(F.col("year") == 2024).count()
     key = ["station_id", "date_str", "element", "published_at"]
     labelled = readings.select(*key, "s_flag", F.col("q_flag").isNotNull().cast("int").alias("y")).dropDuplicates(key)
     rows = scored.join(labelled, key).collect()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.columns import day_index, tenths
 from wxlake.operators.readings import daily_values, daily_wide, with_obs_date
+from wxlake.operators.skew import expand_copies, salted_join, with_copies
 from wxlake.operators.stations import small_side
 from wxlake.plans.sql_fragments import DAILY_CTE
 from wxlake.sources.lake import read_table
@@ -112,7 +113,13 @@ QC_FEATURES = ["rate_element_source", "rate_station_element", "abs_z", "is_missi
                "no_obs_time", "log_abs_value"]
 
 
+# Reading columns the quality-flag model looks at.
+QC_INPUT = ["station_id", "date_str", "element", "value", "m_flag", "s_flag", "obs_time", "published_at",
+            "year", "month", "label", "source_key"]
+
+
 def _qc_rows(readings: DataFrame) -> DataFrame:
+    """Usable readings (station, valid date, value) with year, month, label and source key."""
     df = with_obs_date(readings).where(
         F.col("station_id").isNotNull() & F.col("obs_date").isNotNull() & F.col("value").isNotNull()
     )
@@ -143,32 +150,38 @@ def qc_encodings(train: DataFrame) -> dict[str, DataFrame]:
 
 
 def qc_features(rows: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
-    """Reading rows with the numeric model features (unknown groups get the prior rate)."""
-    j = rows.join(small_side(enc["element_source"]), ["element", "source_key"], "left")
-    j = j.join(enc["station_element"], ["station_id", "element"], "left")
-    j = j.join(enc["moments"], ["station_id", "element", "month"], "left")
+    """Distinct reading rows (with ``_copies``) and the numeric model features.
+
+    Copies are collapsed first and the per-station encodings are joined with
+    salted joins, so neither a busy station nor a pile of copies lands in one
+    task. Groups unseen in training get the prior rate.
+    """
+    distinct = with_copies(rows.select(*QC_INPUT))
+    j = distinct.join(small_side(enc["element_source"]), ["element", "source_key"], "left")
+    j = salted_join(j, enc["station_element"], ["station_id", "element"], how="left")
+    j = salted_join(j, enc["moments"], ["station_id", "element", "month"], how="left")
     z = F.when(F.col("sd") > 0, F.abs(F.col("value") - F.col("mu")) / F.col("sd")).otherwise(0.0)
     return j.select(
-        "*",
-        F.coalesce(F.col("rate_element_source"), F.lit(0.01)).alias("f_res"),
-        F.coalesce(F.col("rate_station_element"), F.lit(0.01)).alias("f_rse"),
+        *QC_INPUT, "_copies",
+        F.coalesce(F.col("rate_element_source"), F.lit(0.01)).alias("rate_element_source"),
+        F.coalesce(F.col("rate_station_element"), F.lit(0.01)).alias("rate_station_element"),
         F.least(F.coalesce(z, F.lit(0.0)), F.lit(50.0)).alias("abs_z"),
         (F.col("value") == -9999).cast("double").alias("is_missing"),
         F.col("m_flag").isNotNull().cast("double").alias("has_m_flag"),
         F.col("obs_time").isNull().cast("double").alias("no_obs_time"),
         F.log1p(F.abs(F.col("value"))).alias("log_abs_value"),
-    ).drop("rate_element_source", "rate_station_element").withColumnRenamed(
-        "f_res", "rate_element_source").withColumnRenamed("f_rse", "rate_station_element")
+    ).withColumn("_weight", F.col("_copies").cast("double"))
 
 
 def train_qc_model(train_rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFrame]]:
-    """Fit encodings and a logistic regression on training rows."""
+    """Fit encodings and a logistic regression on training rows (copies as weights)."""
     enc = qc_encodings(train_rows)
     feats = qc_features(train_rows, enc)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=QC_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="_weight",
+                           maxIter=50, regParam=1e-4),
     ])
     return pipe.fit(feats), enc
 
@@ -176,7 +189,7 @@ def train_qc_model(train_rows: DataFrame) -> tuple[PipelineModel, dict[str, Data
 def qc_flag_classifier(spark: SparkSession, readings: DataFrame, model_dir: str,
                        train_years: tuple[int, int] = (2019, 2023), score_year: int = 2024) -> DataFrame:
     """Train on ``train_years``, store model and encodings under ``model_dir``, reload
-    them and score every usable reading dated in ``score_year``."""
+    them and score every usable reading dated in ``score_year`` (copies included)."""
     rows = _qc_rows(readings)
     train = rows.where(F.col("year").between(*train_years))
     model, enc = train_qc_model(train)
@@ -186,8 +199,9 @@ def qc_flag_classifier(spark: SparkSession, readings: DataFrame, model_dir: str,
     stored = PipelineModel.load(f"{model_dir}/model")
     stored_enc = {name: spark.read.parquet(f"{model_dir}/{name}") for name in enc}
     scored = stored.transform(qc_features(rows.where(F.col("year") == score_year), stored_enc))
-    return scored.select("station_id", "date_str", "element", "published_at",
-                         vector_to_array("probability")[1].alias("flag_prob"))
+    out = scored.select("station_id", "date_str", "element", "published_at",
+                        vector_to_array("probability")[1].alias("flag_prob"), "_copies")
+    return expand_copies(out)
 
 
 def monthly_profiles(readings: DataFrame) -> DataFrame:
