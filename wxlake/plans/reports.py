@@ -41,6 +41,15 @@ WHERE starts_with(r.station_id, 'VM') AND r.element = 'TAVG'
 GROUP BY ALL
 """
 
+# DuckDB statement for the daily temperature rows of country VM (where every joined date is valid).
+DAILY_TEMPERATURE_SQL = """
+SELECT r.station_id, CAST(strptime(r.date_str, '%Y%m%d') AS DATE) AS created_date, r.element, r.value,
+       r.m_flag, r.q_flag, r.s_flag, r.obs_time,
+       CAST(s.lat AS DECIMAL(38, 9)) AS lat, CAST(s.lon AS DECIMAL(38, 9)) AS lon, s.name AS city
+FROM readings r JOIN stations s ON r.station_id = s.station_id
+WHERE starts_with(r.station_id, 'VM') AND r.element = 'TAVG'
+"""
+
 # DuckDB statement for the record counts per element and country of file year 2022.
 COVERAGE_COUNTS_SQL = """
 SELECT element, substr(station_id, 1, 2) AS country_code, count(*) AS num_records
