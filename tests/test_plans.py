@@ -47,3 +47,15 @@ def test_no_python_in_plans(spark, tiny_dir, job):
     plan = plan_text(job(spark, tiny_dir))
     for marker in ["PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]:
         assert marker not in plan
+
+
+def test_country_load_pushes_prefix_and_year(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from wxlake.functions.columns import country_code
+
+    readings = spark.read.parquet(f"{tiny_dir}/readings.parquet")
+    rows = readings.where((F.col("file_year") == 2022) & F.col("station_id").startswith("VM"))
+    plan = plan_text(rows)
+    assert "StringStartsWith(station_id,VM)" in plan and "EqualTo(file_year,2022)" in plan
+    assert rows.count() == readings.where((F.col("file_year") == 2022) & (country_code("station_id") == "VM")).count()

@@ -78,11 +78,13 @@ def load_country_rows(spark: SparkSession, observations: DataFrame, year: int, c
                       table: str) -> DataFrame:
     """``load_country`` for observations that are not laid out as a partitioned lake.
 
-    The year and country filters are pushed into the scan of ``observations``.
+    The year and country filters are pushed into the scan of ``observations``
+    (a two-letter country becomes a prefix filter the Parquet reader can use).
     """
-    rows = observations.where(
-        (F.col("file_year") == year) & (country_code("station_id") == country)
-    ).select(*OBSERVATION_FIELDS)
+    in_country = country_code("station_id") == country
+    if len(country) == 2:
+        in_country = F.col("station_id").startswith(country)
+    rows = observations.where((F.col("file_year") == year) & in_country).select(*OBSERVATION_FIELDS)
     append_table(rows, table)
     return spark.table(table)
 
