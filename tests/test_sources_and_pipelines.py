@@ -159,3 +159,11 @@ def test_legacy_names_are_renamed(spark):
 
     df = spark.createDataFrame([("VMM00000001", "H", "0700")], "StationId string, `M-Flag` string, `Obs-Time` string")
     assert with_clean_names(df).columns == ["station_id", "m_flag", "obs_time"]
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, capsys):
+    from wxlake import cli
+
+    assert "yearly_temperature" in cli.jobs() and len(cli.jobs()) >= 70
+    assert cli.main(["coverage_top", "--tables", tiny_dir, "--show", "3"]) == 0
+    assert "num_records" in capsys.readouterr().out
