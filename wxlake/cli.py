@@ -1,6 +1,7 @@
 """Command-line runner for the batch jobs.
 
-    spark-submit --py-files wxlake.zip -m wxlake JOB --tables DIR [--output PATH] [--show N]
+    spark-submit --py-files wxlake.zip wxlake/__main__.py JOB --tables DIR [--output PATH] [--show N]
+    python -m wxlake JOB --tables DIR [--output PATH] [--show N]
 
 ``JOB`` is any ``run_<name>`` job of the plan modules (``wxlake --list`` shows
 them). The job reads ``{DIR}/{table}.parquet``; its result is written as
