@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from wxlake.plans import catalog, climate, increments, models, pipelines, quality, reports
+from wxlake.plans import catalog, climate, increments, models, pipelines, quality, reports, steps
 
 CASES = [
     (reports.run_yearly_temperature, reports.YEARLY_TEMPERATURE_SQL),
@@ -69,6 +69,11 @@ CASES = [
     (pipelines.run_append_country_twice, pipelines.APPEND_COUNTRY_TWICE_SQL),
     (pipelines.run_export_csv_gzip, pipelines.EXPORT_CSV_GZIP_SQL),
     (pipelines.run_publish_yearly_reports, pipelines.PUBLISH_YEARLY_REPORTS_SQL),
+    (steps.run_scan_fixed_width, steps.SCAN_FIXED_WIDTH_SQL),
+    (steps.run_country_code, steps.COUNTRY_CODE_SQL),
+    (steps.run_filter_element, steps.FILTER_ELEMENT_SQL),
+    (steps.run_join_stations, steps.JOIN_STATIONS_SQL),
+    (steps.run_parse_dates, steps.PARSE_DATES_SQL),
 ]
 
 

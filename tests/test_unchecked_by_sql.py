@@ -80,3 +80,13 @@ def test_breakpoint_detection_runs_on_tables(spark, small_dir):
     out = run_breakpoint_detection(spark, small_dir)
     assert out.columns == ["station_id", "break_month", "snht", "n_months", "shift_c"]
     assert out.where(F.col("snht") <= 9.0).count() == 0
+
+
+def test_scan_csv_round_trip(spark, odd_dir):
+    from wxlake.plans import steps
+    from wxlake.schemas import OBSERVATION_FIELDS
+
+    got = steps.run_scan_csv(spark, odd_dir)
+    src = spark.read.parquet(f"{odd_dir}/readings.parquet").where("file_year = 2022").select(*OBSERVATION_FIELDS)
+    assert got.count() == src.count()
+    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0

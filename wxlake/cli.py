@@ -27,9 +27,10 @@ from wxlake.plans import (
     pipelines,
     quality,
     reports,
+    steps,
 )
 
-MODULES = [reports, pipelines, climate, quality, catalog, estimates, models, homogenization, increments]
+MODULES = [reports, pipelines, climate, quality, catalog, estimates, models, homogenization, increments, steps]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
