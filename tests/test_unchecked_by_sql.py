@@ -12,9 +12,22 @@ from wxlake.plans.sql_fragments import DATE_EXPR
 
 
 def test_daily_temperature_and_view_where_dates_are_valid(spark, tiny_dir):
+    from wxlake.schemas import OBSERVATION_FIELDS, STATION_FIELDS
+    from wxlake.sinks import append_table
+    from wxlake.workspace import new_workspace
+
     con = duck(tiny_dir)
     assert_same_rows(pipelines.run_daily_temperature(spark, tiny_dir), con, reports.DAILY_TEMPERATURE_SQL)
-    assert_same_rows(pipelines.run_daily_view(spark, tiny_dir), con, reports.DAILY_TEMPERATURE_SQL)
+    ws = new_workspace(spark)
+    raw, st = ws.table("VM_raw"), ws.table("stations")
+    append_table(spark.read.parquet(f"{tiny_dir}/readings.parquet").select(*OBSERVATION_FIELDS), raw)
+    append_table(spark.read.parquet(f"{tiny_dir}/stations.parquet").select(*STATION_FIELDS), st)
+    view = pipelines.create_daily_view(spark, ws.table("VM_temp_view"), raw, st)
+    assert_same_rows(view, con, reports.DAILY_TEMPERATURE_SQL)
+    # The view follows later appends without being rebuilt.
+    append_table(spark.read.parquet(f"{tiny_dir}/stations.parquet").select(*STATION_FIELDS), st)
+    assert spark.table(ws.table("VM_temp_view")).count() == 2 * con.execute(
+        f"SELECT count(*) FROM ({reports.DAILY_TEMPERATURE_SQL})").fetchone()[0]
 
 
 def test_latency_quantiles_within_rank_error(spark, small_dir):

@@ -353,15 +353,6 @@ def run_daily_temperature(spark: SparkSession, tables_dir: str, country: str = "
                                read_table(spark, tables_dir, "stations"), ws.table(f"{country}_temp"), country)
 
 
-def run_daily_view(spark: SparkSession, tables_dir: str, country: str = "VM") -> DataFrame:
-    """Store raw and station tables, then define the daily model as a view over them."""
-    ws = new_workspace(spark)
-    raw, st = ws.table(f"{country}_raw"), ws.table("stations")
-    append_table(read_table(spark, tables_dir, "readings").select(*OBSERVATION_FIELDS), raw)
-    append_table(read_table(spark, tables_dir, "stations").select(*STATION_FIELDS), st)
-    return create_daily_view(spark, ws.table(f"{country}_temp_view"), raw, st, country)
-
-
 __all__ = [
     "OBSERVATION_SCHEMA",
     "backfill",
