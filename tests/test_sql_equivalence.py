@@ -46,7 +46,6 @@ CASES = [
     (quality.run_obs_time_profile, quality.OBS_TIME_PROFILE_SQL),
     (quality.run_publish_latency, quality.PUBLISH_LATENCY_SQL),
     (quality.run_enrich_readings, quality.ENRICH_READINGS_SQL),
-    (catalog.run_merge_station_catalog, catalog.MERGE_STATION_CATALOG_SQL),
     (catalog.run_station_catalog_diff, catalog.STATION_CATALOG_DIFF_SQL),
     (catalog.run_station_history, catalog.STATION_HISTORY_SQL),
     (catalog.run_nearest_station, catalog.NEAREST_STATION_SQL),
@@ -60,7 +59,6 @@ CASES = [
     (increments.run_incremental_load, increments.INCREMENTAL_LOAD_SQL),
     (pipelines.run_ingest_year, pipelines.INGEST_YEAR_SQL),
     (pipelines.run_csv_to_parquet, pipelines.CSV_TO_PARQUET_SQL),
-    (pipelines.run_reingest_year, pipelines.REINGEST_YEAR_SQL),
     (pipelines.run_backfill_years, pipelines.BACKFILL_YEARS_SQL),
     (pipelines.run_backfill_restart, pipelines.BACKFILL_YEARS_SQL),
     (pipelines.run_scan_csv_raw, pipelines.SCAN_CSV_RAW_SQL),
@@ -86,3 +84,20 @@ def test_matches_sql_statement(spark, request, folder, job, sql):
 
 def test_upsert_matches_latest_versions(spark, tiny_dir):
     assert_same_rows(increments.run_upsert_readings(spark, tiny_dir), duck(tiny_dir), increments.UPSERT_READINGS_SQL)
+
+
+def test_catalog_update_matches_sql_and_is_stable(spark, tiny_dir):
+    from wxlake.schemas import STATION_FIELDS
+    from wxlake.sinks import append_table
+    from wxlake.workspace import new_workspace
+
+    ws = new_workspace(spark)
+    table = ws.table("station_catalog")
+    append_table(spark.read.parquet(f"{tiny_dir}/stations.parquet").select(*STATION_FIELDS), table)
+    lines = spark.read.parquet(f"{tiny_dir}/station_lines.parquet")
+    merged = catalog.update_station_catalog(spark, table, lines)
+    assert_same_rows(merged, duck(tiny_dir), catalog.MERGE_STATION_CATALOG_SQL)
+    stored = sorted(tuple(r) for r in spark.table(table).collect())
+    again = catalog.update_station_catalog(spark, table, lines)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == stored
+    assert {r.status for r in again.collect()} <= {"unchanged", "absent"}

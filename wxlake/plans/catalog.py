@@ -24,7 +24,7 @@ from wxlake.operators.readings import daily_values, usable_readings
 from wxlake.operators.stations import small_side, unique_stations
 from wxlake.plans.sql_fragments import STATIONS_CTE, USABLE_CTE
 from wxlake.schemas import STATION_FIELDS
-from wxlake.sinks.writers import append_table, replace_table
+from wxlake.sinks.writers import replace_table
 from wxlake.sources.lake import read_table
 from wxlake.sources.stations import parse_station_lines
 from wxlake.workspace import new_workspace
@@ -295,14 +295,16 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "readings")
 
 
-def run_merge_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the newest station file into a stored copy of the catalog and replace it."""
-    ws = new_workspace(spark)
-    catalog = ws.table("station_catalog")
-    append_table(_stations(spark, tables_dir).select(*STATION_FIELDS), catalog)
-    file_rows = station_file_rows(read_table(spark, tables_dir, "station_lines"))
-    merged = merge_station_catalog(spark.table(catalog), file_rows).checkpoint(eager=True)
-    replace_table(spark, merged.select(*STATION_FIELDS), catalog)
+def update_station_catalog(spark: SparkSession, catalog_table: str, lines: DataFrame) -> DataFrame:
+    """Merge the newest station file into the stored catalog table and replace it.
+
+    Returns the merged catalog with each station's status. The merged rows
+    are checkpointed before the table is replaced, because the merge reads
+    the table it replaces; a second run with the same file changes nothing
+    but the statuses.
+    """
+    merged = merge_station_catalog(spark.table(catalog_table), station_file_rows(lines)).checkpoint(eager=True)
+    replace_table(spark, merged.select(*STATION_FIELDS), catalog_table)
     return merged
 
 

@@ -243,18 +243,6 @@ def run_ingest_year(spark: SparkSession, tables_dir: str, year: int = 2022) -> D
     )
 
 
-def run_reingest_year(spark: SparkSession, tables_dir: str, years: tuple[int, int] = (2021, 2022),
-                      dropped_prefix: str = "US") -> DataFrame:
-    """Ingest two years, then ingest the second again from a file lacking one country."""
-    ws = new_workspace(spark)
-    lake = ws.path("lake")
-    for y in years:
-        ingest_year(spark, _lines(spark, tables_dir, y), lake, y)
-    second = _lines(spark, tables_dir, years[1]).where(~F.col("line").startswith(dropped_prefix))
-    ingest_year(spark, second, lake, years[1])
-    return scan_lake(spark, lake, years=list(years)).select(*OBSERVATION_FIELDS, "country_code", "file_year")
-
-
 def run_load_country_table(spark: SparkSession, tables_dir: str, year: int = 2022,
                            country: str = "VM") -> DataFrame:
     """Append one year of one country to a fresh raw table and read it back."""
@@ -394,6 +382,7 @@ SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code, file_year FROM parsed
 CSV_TO_PARQUET_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code FROM parsed WHERE file_year = 2023"""
 
+# The second version of the 2022 file lacks the lines starting with 'US'.
 REINGEST_YEAR_SQL = f"""WITH {PARSED_LINES_CTE.replace("FROM reading_lines", "FROM reading_lines WHERE file_year = 2021 OR (file_year = 2022 AND NOT starts_with(line, 'US'))")}
 SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code, file_year FROM parsed"""
 
