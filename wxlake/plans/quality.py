@@ -187,10 +187,10 @@ def obs_time_profile(readings: DataFrame) -> DataFrame:
     t = F.col("obs_time")
     valid = (
         t.rlike(OBS_TIME_PATTERN)
-        & (F.substring(t, 1, 2).cast("int") <= 24)
-        & (F.substring(t, 3, 2).cast("int") <= 59)
+        & (F.substring(t, 1, 2).try_cast("int") <= 24)
+        & (F.substring(t, 3, 2).try_cast("int") <= 59)
     )
-    hour = F.when(valid, F.substring(t, 1, 2).cast("int"))
+    hour = F.when(valid, F.substring(t, 1, 2).try_cast("int"))
     return df.groupBy(country_code("station_id").alias("country_code"), hour.alias("obs_hour")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("station_id").alias("n_stations")
     )
