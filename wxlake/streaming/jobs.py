@@ -262,3 +262,26 @@ def read_daily_extremes(spark: SparkSession, table: str) -> DataFrame:
     parts = spark.read.parquet(table)
     g = parts.groupBy("station_id", "obs_date").agg(F.max("tmax").alias("tmax"), F.min("tmin").alias("tmin"))
     return g.select("station_id", "obs_date", tenths("tmax").alias("tmax_c"), tenths("tmin").alias("tmin_c"))
+
+
+def start_daily_extremes_watermarked(arrivals: DataFrame, table: str, checkpoint: str,
+                                     horizon: str = "30 days", available_now: bool = True) -> StreamingQuery:
+    """Daily TMAX maximum and TMIN minimum per station with Spark's event-time watermark.
+
+    The watermark trails the greatest observation date of earlier batches by
+    ``horizon``; rows older than it are dropped and day groups behind it are
+    evicted from the state store, so state stays bounded. Lateness is judged
+    per batch rather than per row, unlike ``start_daily_extremes``.
+    """
+    d = obs_date("date_str")
+    rows = arrivals.where(
+        d.isNotNull() & F.col("station_id").isNotNull() & F.col("value").isNotNull()
+        & (F.col("value") != -9999) & F.col("element").isin("TMAX", "TMIN")
+    ).withColumn("event_time", F.to_timestamp(d))
+    agg = (rows.withWatermark("event_time", horizon)
+           .groupBy("station_id", "event_time")
+           .agg(F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
+                F.min(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"))
+           .select("station_id", F.to_date("event_time").alias("obs_date"), "tmax", "tmin"))
+    w = agg.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["station_id", "obs_date"]))
+    return _start(w, checkpoint, available_now)
