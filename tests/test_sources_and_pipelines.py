@@ -18,7 +18,7 @@ from wxlake.workspace import new_workspace
 
 # Made-up observation lines for the tests, with odd rows on purpose.
 LINES = [
-    "﻿ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME",
+    "\ufeffID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME",
     "VMM00000001,20200101,TAVG,150,H,,S,",
     "VMM00000001,20200229,TAVG,200,H,,S,0700\r",
     '"VMM00000002","20200101","TAVG",270,H,,S,',
@@ -64,7 +64,7 @@ def test_parse_observation_lines(spark):
 def test_raw_fields_keep_headers(spark):
     rows = raw_fields(_lines(spark, LINES)).collect()
     assert len(rows) == len(LINES) - 1
-    assert rows[0]._c0 == "﻿ID"
+    assert rows[0]._c0 == "\ufeffID"
 
 
 def test_station_layout(spark):
