@@ -8,7 +8,8 @@ batch id (or idempotent merges), so a batch replayed after a failure
 replaces its own output instead of adding to it.
 
 Each ``start_*`` function returns a started ``StreamingQuery``; pass
-``available_now=True`` to process what has arrived and stop.
+``available_now=True`` to process what has arrived and stop. Update-mode
+jobs write a changelog; read their current result with ``read_latest``.
 """
 
 from __future__ import annotations
@@ -66,26 +67,19 @@ def _routed_batch_writer(root: str, route: F.Column) -> Callable[[DataFrame, int
     return write
 
 
-def _replace_keys(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink keeping one row per key: rows of the batch replace stored ones.
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current rows of a changelog written by update-mode jobs: per key, the row of
+    the latest batch.
 
-    Used with update-mode aggregations, whose batch rows carry the full
-    running value of each changed group.
+    Each batch of an update-mode aggregation writes the changed groups, with
+    their full running values, under its own ``batch_id`` folder. A replayed
+    batch overwrites only its own folder, so no earlier output is ever
+    deleted; the current state of a group is its row from the highest batch.
     """
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        try:
-            stored = spark.read.parquet(path)
-        except AnalysisException:
-            stored = None
-        merged = df
-        if stored is not None:
-            changed = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-            cond = [stored[k].eqNullSafe(changed[f"_k_{k}"]) for k in keys]
-            merged = stored.join(changed, cond, "left_anti").unionByName(df)
-        # The stored table is read above and rewritten below, so materialise first.
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-    return write
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_last"))
+    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
 def start_ingest_lake(arrivals: DataFrame, lake: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -99,7 +93,7 @@ def start_running_counts(arrivals: DataFrame, table: str, checkpoint: str, avail
     """Running record counts per element and country, updated after every batch."""
     counts = arrivals.groupBy("element", country_code("station_id").alias("country_code")).agg(
         F.count(F.lit(1)).alias("num_records"))
-    w = counts.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["element", "country_code"]))
+    w = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
     return _start(w, checkpoint, available_now)
 
 
@@ -155,7 +149,7 @@ def start_station_freshness(arrivals: DataFrame, table: str, checkpoint: str, av
         F.max(obs_date("date_str")).alias("last_obs_date"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    w = agg.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["station_id"]))
+    w = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
     return _start(w, checkpoint, available_now)
 
 
@@ -171,7 +165,7 @@ def start_hourly_arrivals(arrivals: DataFrame, table: str, checkpoint: str, avai
            .groupBy(F.window("published_at", "1 hour").alias("w"), country_code("station_id").alias("country_code"))
            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(late).alias("n_late"))
            .select(F.col("w.start").alias("window_start"), "country_code", "n_rows", "n_late"))
-    w = agg.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["window_start", "country_code"]))
+    w = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
     return _start(w, checkpoint, available_now)
 
 
@@ -183,8 +177,7 @@ def start_yearly_temperature(arrivals: DataFrame, stations: DataFrame, table: st
     aggregation; late readings update their year's group when they arrive.
     """
     report = yearly_temperature(arrivals, stations, country)
-    keys = ["station_id", "element", "year", "city"]
-    w = report.writeStream.outputMode("update").foreachBatch(_replace_keys(table, keys))
+    w = report.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
     return _start(w, checkpoint, available_now)
 
 
@@ -283,5 +276,5 @@ def start_daily_extremes_watermarked(arrivals: DataFrame, table: str, checkpoint
            .agg(F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
                 F.min(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"))
            .select("station_id", F.to_date("event_time").alias("obs_date"), "tmax", "tmin"))
-    w = agg.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["station_id", "obs_date"]))
+    w = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
     return _start(w, checkpoint, available_now)
