@@ -236,7 +236,9 @@ def start_daily_extremes(arrivals: DataFrame, table: str, state: str, checkpoint
         rows = prefix_event_max(_event_micros(df).where(F.col("_event").isNotNull()))
         seen = F.greatest(F.col("_seen"), F.lit(prev)) if prev is not None else F.col("_seen")
         rows = rows.withColumn("_late", F.coalesce(F.col("_event") < seen - F.lit(horizon), F.lit(False)))
-        rows = rows.checkpoint(eager=True)
+        # Both outputs below read these rows; they are deterministic, so a cached
+        # copy that is lost with an executor is simply recomputed.
+        rows = rows.persist()
         kept = rows.where(~F.col("_late") & F.col("station_id").isNotNull() & F.col("value").isNotNull()
                           & (F.col("value") != -9999) & F.col("element").isin("TMAX", "TMIN"))
         part = kept.groupBy("station_id", obs_date("date_str").alias("obs_date")).agg(
@@ -247,6 +249,7 @@ def start_daily_extremes(arrivals: DataFrame, table: str, state: str, checkpoint
         stats = stats.select(F.greatest(F.col("batch_max"), F.lit(prev)).alias("seen") if prev is not None
                              else F.col("batch_max").alias("seen"), "dropped")
         _batch_writer(f"{state}/watermark")(stats, batch_id)
+        rows.unpersist()
     return _start(arrivals.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
