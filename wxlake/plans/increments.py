@@ -7,9 +7,10 @@
   to it, and never skips rows.
 * ``upsert_batches``: merge publication batches into a table keyed by
   (station_id, date_str, element) that keeps the latest version of every
-  key. The table is hash-bucketed by key; a batch rewrites only the buckets
-  it touches, and a progress log records merged batches so a restart
-  resumes at the first unmerged one. Merging a batch again changes nothing.
+  key. The table is partitioned by observation month and key bucket; a
+  batch rewrites only the partitions it touches, and a progress log records
+  merged batches so a restart resumes at the first unmerged one. Merging a
+  batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ def reading_schema(extra: list[T.StructField] | None = None) -> T.StructType:
     return T.StructType(fields + (extra or []))
 
 
+def _keyed_schema() -> T.StructType:
+    return reading_schema([T.StructField("date_month", T.StringType(), True),
+                           T.StructField("bucket", T.IntegerType(), True)])
+
+
 def _marks(spark: SparkSession, state: str) -> list[tuple[int, datetime.datetime]]:
     try:
         rows = spark.read.schema("load_id long, upto timestamp").parquet(state).collect()
@@ -85,34 +91,40 @@ def read_increments(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.schema(schema).parquet(lake).select(*READING_FIELDS)
 
 
-# Number of hash buckets of the keyed table; a batch rewrites only the buckets it touches.
-KEY_BUCKETS = 16
+KEYED_SCHEMA = _keyed_schema()
+
+# Hash buckets per observation month of the keyed table.
+KEY_BUCKETS = 8
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*VERSION_KEY), F.lit(buckets)).cast("int")
+def _partitions(buckets: int) -> list[F.Column]:
+    """Partition values of a keyed row: the observation month as written in
+    ``date_str`` (its first six characters) and a hash bucket of the key."""
+    return [F.substring("date_str", 1, 6).alias("date_month"),
+            F.pmod(F.xxhash64(*VERSION_KEY), F.lit(buckets)).cast("int").alias("bucket")]
 
 
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, table_exists: bool,
                 buckets: int = KEY_BUCKETS) -> None:
     """Merge one batch into the keyed table, keeping the preferred version per key.
 
-    Only the buckets that receive batch rows are read and rewritten (dynamic
-    partition overwrite); the merged buckets are checkpointed before the
-    write because the write replaces the files they were read from.
+    The table is partitioned by observation month and key bucket. Most rows
+    of a publication batch observe recent days, so a batch reads and
+    rewrites only the few month partitions it touches (dynamic partition
+    overwrite), not the whole table. The merged partitions are checkpointed
+    before the write because the write replaces the files they were read from.
     """
-    incoming = latest_versions(batch, with_count=False).withColumn("bucket", _bucket(buckets))
-    merged_input = incoming.drop("bucket")
+    incoming = latest_versions(batch, with_count=False).select("*", *_partitions(buckets))
+    merged_input = incoming.drop("date_month", "bucket")
     if table_exists:
-        schema = reading_schema([T.StructField("bucket", T.IntegerType(), True)])
-        stored = spark.read.schema(schema).parquet(table_path).join(
-            incoming.select("bucket").distinct(), "bucket", "left_semi"
+        stored = spark.read.schema(KEYED_SCHEMA).parquet(table_path).join(
+            incoming.select("date_month", "bucket").distinct(), ["date_month", "bucket"], "left_semi"
         )
-        merged_input = stored.drop("bucket").unionByName(merged_input)
-    merged = latest_versions(merged_input, with_count=False).withColumn("bucket", _bucket(buckets))
+        merged_input = stored.drop("date_month", "bucket").unionByName(merged_input)
+    merged = latest_versions(merged_input, with_count=False).select("*", *_partitions(buckets))
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+     .partitionBy("date_month", "bucket").parquet(table_path))
 
 
 def publication_months(readings: DataFrame) -> list[int]:
@@ -154,8 +166,7 @@ def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, pr
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed table with the ten reading columns."""
-    schema = reading_schema([T.StructField("bucket", T.IntegerType(), True)])
-    return spark.read.schema(schema).parquet(table_path).select(*READING_FIELDS)
+    return spark.read.schema(KEYED_SCHEMA).parquet(table_path).select(*READING_FIELDS)
 
 
 # Jobs over a folder of stored tables -------------------------------------------------
