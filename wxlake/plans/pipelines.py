@@ -382,10 +382,6 @@ SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code, file_year FROM parsed
 CSV_TO_PARQUET_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code FROM parsed WHERE file_year = 2023"""
 
-# The second version of the 2022 file lacks the lines starting with 'US'.
-REINGEST_YEAR_SQL = f"""WITH {PARSED_LINES_CTE.replace("FROM reading_lines", "FROM reading_lines WHERE file_year = 2021 OR (file_year = 2022 AND NOT starts_with(line, 'US'))")}
-SELECT {_EIGHT}, substr(station_id, 1, 2) AS country_code, file_year FROM parsed"""
-
 BACKFILL_YEARS_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT {_EIGHT} FROM parsed WHERE file_year BETWEEN 2020 AND 2023 AND starts_with(station_id, 'VM')"""
 
