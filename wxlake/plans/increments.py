@@ -135,7 +135,8 @@ def publication_months(readings: DataFrame) -> list[int]:
 
 
 def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, progress: str,
-                   months_per_merge: int = 12, stop_after: int | None = None) -> DataFrame:
+                   months_per_merge: int = 12, stop_after: int | None = None,
+                   buckets: int = KEY_BUCKETS) -> DataFrame:
     """Merge the readings into the keyed table by publication month, in month order.
 
     Each month is one batch and the unit of progress: months already in the
@@ -144,7 +145,8 @@ def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, pr
     in one step; because a merge keeps the maximum of a total order, this
     leaves exactly the table that merging them one by one would. All months
     of a step are logged after its write commits. ``stop_after`` pauses after
-    that many steps in this call.
+    that many steps in this call. ``buckets`` splits each observation month of
+    the table; raise it so a month's partition files stay near a few hundred MB.
     """
     log = ProgressLog(spark, progress)
     done = log.done("upsert")
@@ -158,7 +160,8 @@ def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, pr
         if stop_after is not None and steps >= stop_after:
             break
         group = pending[i:i + months_per_merge]
-        merge_batch(spark, table_path, keyed.where(month_of.isin(group)), table_exists=bool(done) or steps > 0)
+        merge_batch(spark, table_path, keyed.where(month_of.isin(group)), table_exists=bool(done) or steps > 0,
+                    buckets=buckets)
         log.mark_all("upsert", group)
         steps += 1
     return read_keyed(spark, table_path)
