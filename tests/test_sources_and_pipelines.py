@@ -167,3 +167,14 @@ def test_command_line_runs_a_job(spark, tiny_dir, capsys):
     assert "yearly_temperature" in cli.jobs() and len(cli.jobs()) >= 70
     assert cli.main(["coverage_top", "--tables", tiny_dir, "--show", "3"]) == 0
     assert "num_records" in capsys.readouterr().out
+
+
+def test_null_country_goes_to_default_partition(spark):
+    ws = new_workspace(spark)
+    lake = ws.path("lake")
+    lines = _lines(spark, [",20200101,TAVG,1,,,S,", "VMM00000001,20200101,TAVG,2,,,S,"])
+    year = pipelines.ingest_year(spark, lines, lake, 2020)
+    got = {(r.country_code, r.value) for r in year.collect()}
+    assert got == {(None, 1.0), ("VM", 2.0)}
+    folders = set(os.listdir(os.path.join(lake.removeprefix("file:"), "file_year=2020")))
+    assert "country_code=__HIVE_DEFAULT_PARTITION__" in folders
