@@ -107,3 +107,29 @@ def test_file_lake_and_country_table(spark, files):
     table = pipelines.load_country(spark, lake, 2020, "VM", ws.table("VM_raw"))
     assert table.count() == 9 and table.columns[0] == "station_id" and len(table.columns) == 8
     assert pipelines.load_country(spark, lake, 2020, "ZZ", ws.table("ZZ_raw")).count() == 0
+
+
+def test_all_null_group_keeps_null_measures(spark, files):
+    obs = read_observation_csv(spark, f"{files}/raw", header=False).where("NOT (station_id = 'VMM00000002' AND date_str = '20210101')")
+    obs = obs.withColumn("value", F.when(F.col("station_id") == "VMM00000002", F.lit(None)).otherwise(F.col("value")))
+    stations = read_station_file(spark, f"{files}/stations.txt")
+    assert _report(obs, stations)[("VMM00000002", 2020)] == ("SOUTH TOWN", None, None, None)
+
+
+def test_blank_latitude_fails_daily_only(spark, files):
+    obs = read_observation_csv(spark, f"{files}/raw", header=False)
+    stations = read_station_file(spark, f"{files}/stations.txt").withColumn(
+        "lat", F.when(F.col("station_id") == "VMM00000001", F.lit("")).otherwise(F.col("lat")))
+    assert _report(obs, stations) == _report(obs, read_station_file(spark, f"{files}/stations.txt"))
+    with pytest.raises(SparkRuntimeException):
+        reports.daily_temperature(obs, stations).collect()
+
+
+def test_empty_station_id_counted_but_not_joined(spark, files):
+    obs = read_observation_csv(spark, f"{files}/raw", header=False).withColumn(
+        "station_id", F.when(F.col("station_id") == "VMM00000009", F.lit(None)).otherwise(F.col("station_id"))
+    ).withColumn("file_year", F.lit(2020))
+    counts = {(r.element, r.country_code): r.num_records for r in reports.coverage_counts(obs, 2020).collect()}
+    assert counts[("TAVG", None)] == 1 and counts[("TAVG", "VM")] == 7
+    stations = read_station_file(spark, f"{files}/stations.txt")
+    assert reports.daily_temperature(obs, stations).where(F.col("station_id").isNull()).count() == 0
