@@ -28,8 +28,8 @@ from wxlake.workspace import new_workspace
 
 DICTIONARY_BYTES = 64 * 1024
 BLOCK_BYTES = 1 << 20
-BLOCK = ("shard int, block int, first_id long, last_id long, dictionary string, ids array<long>, "
-         "n_tokens array<int>, offsets array<int>, frames binary")
+BLOCK = ("shard int, block int, start_in_shard long, first_id long, last_id long, dictionary string, "
+         "ids array<long>, n_tokens array<int>, offsets array<int>, frames binary")
 
 
 def encode_ids(text: str | None, tokenizer_json: str, end_id: int) -> bytes:
@@ -45,11 +45,9 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample_d
 
     Empty when there are too few. It affects only how small the files get.
     """
-    rows = (
-        docs.where(F.octet_length("text").between(1, longest))
-        .select(F.xxhash64("id").alias("draw"), "id", "text")
-        .orderBy("draw", "id").limit(sample_docs).collect()
-    )
+    share = min(1.0, 2 * sample_docs / max(1, docs.count()))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000
+    rows = docs.where(drawn & F.octet_length("text").between(1, longest)).limit(sample_docs).collect()
     samples = [encode_ids(r.text, tokenizer_json, end_id) for r in rows]
     if len(samples) < 20:
         return b""
@@ -77,12 +75,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3, dict_data=_zstd_dictionary(dictionary)).compress
-        shard, block = TaskContext.get().partitionId(), 0
+        shard, block, start = TaskContext.get().partitionId(), 0, 0
         ids, sizes, offsets, frames = [], [], [0], []
 
         def packed() -> pa.RecordBatch:
-            row = [shard, block, ids[0], ids[-1], digest, ids, sizes, offsets, b"".join(frames)]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()),
+            row = [shard, block, start, ids[0], ids[-1], digest, ids, sizes, offsets, b"".join(frames)]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()),
                      pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
             names = [part.split()[0] for part in BLOCK.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
@@ -96,7 +94,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 offsets.append(offsets[-1] + len(frames[-1]))
                 if offsets[-1] >= BLOCK_BYTES:
                     yield packed()
-                    block += 1
+                    block, start = block + 1, start + sum(sizes)
                     ids, sizes, offsets, frames = [], [], [0], []
         if ids:
             yield packed()
@@ -115,14 +113,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/dictionary").first()
     dictionary, digest = bytes(stored.dictionary), stored.digest
     blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks")
-    in_block = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)
-    # One row per writing task, so this ordered sum stays small.
-    totals = blocks.groupBy("shard").agg(F.sum(in_block).alias("total"))
-    bases = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("base"))
-    before = F.coalesce(F.sum(in_block).over(
-        Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = blocks.select("shard", "block", "n_tokens").select("shard", "block", before.alias("before")) \
-        .join(bases, "shard").select("shard", "block", (F.col("base") + F.col("before")).alias("start"))
+    # One row per writing task, so the ordered sum and the broadcast stay small.
+    ends = blocks.groupBy("shard").agg(F.max(F.col("start_in_shard") + F.aggregate(
+        "n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("total"))
+    bases = ends.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("base"))
+    placed = blocks.join(F.broadcast(bases), "shard").withColumn("start", F.col("base") + F.col("start_in_shard"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(dict_data=_zstd_dictionary(dictionary)).decompress
@@ -138,7 +133,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     pa.array([decompress(frames[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary()),
                 ], ["doc_id", "start", "n_tokens", "tokens"])
 
-    return blocks.join(starts, ["shard", "block"]).mapInArrow(
+    return placed.mapInArrow(
         unpack, "doc_id long, start long, n_tokens long, tokens binary")
 
 
