@@ -49,11 +49,15 @@ def matches(text: Column, pattern: str) -> Column:
         own = F.aggregate(block, F.struct(found["at"].alias("at"), F.array().cast(_FOUND).alias("all")), add)
         return F.struct(own["at"].alias("at"), F.concat(found["all"], F.array(own["all"])).alias("all"))
 
-    # In blocks, since each step copies what its array holds already.
-    width = F.ceil(F.sqrt(F.size(parts))).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), width - 1), lambda k: F.slice(parts, k * width + 1, width))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("all"))
-    return F.flatten(F.aggregate(blocks, empty, add_block, lambda found: found["all"]))
+    def locate(parts: Column) -> Column:
+        # In blocks, since each step copies what its array holds already.
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), width - 1), lambda k: F.slice(parts, k * width + 1, width))
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("all"))
+        return F.flatten(F.aggregate(blocks, empty, add_block, lambda found: found["all"]))
+
+    # As the only element of an array the parts are worked out once, not for every block.
+    return F.get(F.transform(F.array(parts), locate), F.lit(0))
 
 
 def passes_luhn(digits: Column) -> Column:
