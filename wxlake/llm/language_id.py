@@ -78,7 +78,7 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return sums / np.where(length > 0, length, 1), has_letter
 
 
-def learn_prototypes(docs: DataFrame, per_language: int = 2000, longest: int = 20_000, id_column: str = "doc_id",
+def learn_prototypes(docs: DataFrame, per_language: int = 1000, longest: int = 20_000, id_column: str = "doc_id",
                      text_column: str = "text", language_column: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages in alphabetical order and their prototypes.
 

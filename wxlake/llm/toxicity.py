@@ -209,8 +209,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, lo
     """
     rows = docs.select("doc_id", "text").where(F.octet_length("text").between(1, longest)) \
         .join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = rows.select("doc_id", "toxic", F.row_number().over(order).alias("n")).where(F.col("n") <= per_label)
+    # Drawn in eight parts, each small enough for Spark to cut it before the shuffle.
+    order = Window.partitionBy("toxic", F.pmod(F.xxhash64("doc_id"), F.lit(8))).orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = rows.select("doc_id", "toxic", F.row_number().over(order).alias("n")).where(F.col("n") <= max(1, per_label // 8))
     sample = rows.join(ids.select("doc_id", "toxic").distinct(), ["doc_id", "toxic"], "left_semi") \
         .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     toxic = sample.column("toxic").to_numpy().astype(int)
