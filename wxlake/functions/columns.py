@@ -93,12 +93,12 @@ def hours_since_midnight(ts: str | Column, date: str | Column) -> Column:
 
 def strip_whitespace(c: str | Column) -> Column:
     """Remove leading and trailing white space, Unicode white space included."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
 def strip_quotes(c: str | Column) -> Column:
     """Drop the double quotes around a field that is wholly quoted."""
-    return F.regexp_replace(_col(c), r'(?s)^"(.*)"$', "$1")
+    return F.regexp_replace(_col(c), r'(?s)^"(.*)"\z', "$1")
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

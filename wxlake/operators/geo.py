@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.columns import haversine_km
 from wxlake.schemas import EARTH_RADIUS_KM
+from wxlake.workspace import shared_root
 
 KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 
@@ -92,6 +93,7 @@ def nearest_neighbours(points: DataFrame, start_km: float = 50.0) -> DataFrame:
     every point within that radius was compared. Ties go to the smaller id.
     Each round's result is checkpointed to cut the lineage.
     """
+    shared_root(points.sparkSession)
     radius = start_km
     pending = points
     found = None
@@ -121,6 +123,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     the label of that label. Rounds stop when no label changes; each round
     is checkpointed to the shared checkpoint folder.
     """
+    shared_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     while True:

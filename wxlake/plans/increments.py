@@ -26,7 +26,7 @@ from wxlake.functions.columns import utc_date
 from wxlake.operators.versions import VERSION_KEY, latest_versions
 from wxlake.plans.pipelines import Interrupted, ProgressLog
 from wxlake.schemas import READING_FIELDS
-from wxlake.sources.lake import read_table
+from wxlake.sources.lake import read_if_written, read_table
 from wxlake.workspace import new_workspace
 
 Fault = Callable[[], None]
@@ -51,11 +51,8 @@ def _keyed_schema() -> T.StructType:
 
 
 def _marks(spark: SparkSession, state: str) -> list[tuple[int, datetime.datetime]]:
-    try:
-        rows = spark.read.schema("load_id long, upto timestamp").parquet(state).collect()
-    except Exception:
-        return []
-    return sorted((int(r.load_id), r.upto) for r in rows)
+    rows = read_if_written(spark, state, "load_id long, upto timestamp")
+    return sorted((int(r.load_id), r.upto) for r in rows.collect()) if rows else []
 
 
 def load_increment(spark: SparkSession, source: DataFrame, lake: str, state: str,
@@ -99,8 +96,10 @@ KEY_BUCKETS = 8
 
 def _partitions(buckets: int) -> list[F.Column]:
     """Partition values of a keyed row: the observation month as written in
-    ``date_str`` (its first six characters) and a hash bucket of the key."""
-    return [F.substring("date_str", 1, 6).alias("date_month"),
+    ``date_str`` (its first six characters) and a hash bucket of the key. An empty
+    date has a name of its own, as an empty partition value reads back as null."""
+    month = F.when(F.col("date_str") == "", "blank").otherwise(F.substring("date_str", 1, 6))
+    return [month.alias("date_month"),
             F.pmod(F.xxhash64(*VERSION_KEY), F.lit(buckets)).cast("int").alias("bucket")]
 
 

@@ -28,7 +28,7 @@ from wxlake.operators.skew import expand_copies, salted_join, with_copies
 from wxlake.operators.stations import small_side
 from wxlake.plans.sql_fragments import DAILY_CTE
 from wxlake.sources.lake import read_table
-from wxlake.workspace import new_workspace
+from wxlake.workspace import new_workspace, shared_root
 
 # Relative size below which the regressors' covariance determinant counts as zero.
 SINGULAR_TOLERANCE = 1e-12
@@ -40,6 +40,7 @@ def tavg_regressor(readings: DataFrame) -> DataFrame:
     All in tenths. When the fit is not unique (fewer than three days, or
     collinear regressors) every column but ``n_days`` is null.
     """
+    shared_root(readings.sparkSession)
     d = daily_wide(readings, ["TAVG", "TMAX", "TMIN"]).where(
         F.col("tavg").isNotNull() & F.col("tmax").isNotNull() & F.col("tmin").isNotNull()
     ).checkpoint(eager=True)

@@ -36,7 +36,7 @@ from wxlake.sinks.writers import (
     write_lake_year,
     write_parquet,
 )
-from wxlake.sources.lake import read_table, scan_lake
+from wxlake.sources.lake import read_if_written, read_table, scan_lake
 from wxlake.sources.observations import parse_observation_lines, raw_fields
 from wxlake.sources.stations import parse_station_lines
 from wxlake.workspace import new_workspace
@@ -101,9 +101,8 @@ class ProgressLog:
         self.path = path
 
     def done(self, task: str) -> set[int]:
-        try:
-            df = self.spark.read.schema("task string, key long").parquet(self.path)
-        except Exception:
+        df = read_if_written(self.spark, self.path, "task string, key long")
+        if df is None:
             return set()
         return {int(r.key) for r in df.where(F.col("task") == task).select("key").distinct().collect()}
 

@@ -64,24 +64,24 @@ def split_to_tables(spark: SparkSession, rows: DataFrame, good: F.Column, root:
     rows.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(root)
     for table, folder in [(good_table, "good"), (bad_table, "bad")]:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        schema = spark.read.parquet(root).drop("route").schema
-        spark.catalog.createTable(table, path=f"{root}/route={folder}", source="parquet", schema=schema)
+        spark.catalog.createTable(table, path=f"{root}/route={folder}", source="parquet", schema=rows.schema)
 
 
 # Strict shapes of the raw observation fields.
-STATION_ID_PATTERN = "^[A-Z0-9]{11}$"
-STRICT_VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-OBS_TIME_PATTERN = "^[0-9]{4}$"
+STATION_ID_PATTERN = r"^[A-Z0-9]{11}\z"
+STRICT_VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+OBS_TIME_PATTERN = r"^[0-9]{4}\z"
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Strict parse of observation lines: typed fields or a reason, one row per line.
 
     Reasons in order: empty, header, field_count, bad_station, bad_date,
-    bad_element, bad_value, bad_time. Fields are filled only for good lines.
+    bad_element, bad_value, bad_time. Fields are filled only for good lines;
+    ``line`` is the text as it came.
     """
     text = clean_line("line")
-    staged = lines.select("line_id", "file_year", text.alias("_line"))
+    staged = lines.select("line_id", "file_year", "line", text.alias("_line"))
     parts = F.split(F.col("_line"), ",", -1)
     fields = [strip_quotes(F.get(parts, i)) for i in range(8)]
     sid, date, elem, value, _, _, _, otime = fields
@@ -103,7 +103,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
         if name == "value":
             v = parse_number(v)
         typed.append(F.when(good, v).alias(name))
-    return staged.select("line_id", "file_year", "reason", *typed, F.col("_line").alias("line"))
+    return staged.select("line_id", "file_year", "reason", *typed, "line")
 
 
 def dedupe_exact_rows(readings: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from wxlake.functions.columns import strip_quotes
 from wxlake.schemas import HEADER_LINE, LEGACY_NAMES, OBSERVATION_FIELDS, OBSERVATION_SCHEMA
 
 # A number as written in the files: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_line(line: str | Column = "line", drop_bom: bool = True) -> Column:
@@ -26,7 +26,7 @@ def clean_line(line: str | Column = "line", drop_bom: bool = True) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     if drop_bom:
         c = F.regexp_replace(c, "^\ufeff", "")
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _fields(line: Column) -> Column:

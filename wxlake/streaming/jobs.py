@@ -16,16 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wxlake.functions.columns import MICROS_PER_DAY, country_code, hours_since_midnight, obs_date, tenths
-from wxlake.plans.increments import merge_batch, reading_schema
+from wxlake.plans.increments import KEYED_SCHEMA, merge_batch, reading_schema
 from wxlake.plans.quality import validate_readings
 from wxlake.plans.reports import yearly_temperature
 from wxlake.schemas import READING_FIELDS
+from wxlake.sources.lake import read_if_written
 
 LATE_HOURS = 720.0
 
@@ -113,11 +113,7 @@ def start_latest_upsert(arrivals: DataFrame, table: str, checkpoint: str, availa
         keyed = df.where(F.col("station_id").isNotNull() & F.col("date_str").isNotNull()
                          & F.col("element").isNotNull())
         spark = df.sparkSession
-        try:
-            spark.read.parquet(table)
-            exists = True
-        except AnalysisException:
-            exists = False
+        exists = read_if_written(spark, table, KEYED_SCHEMA) is not None
         merge_batch(spark, table, keyed, table_exists=exists)
     return _start(arrivals.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -156,12 +152,12 @@ def start_station_freshness(arrivals: DataFrame, table: str, checkpoint: str, av
 def start_hourly_arrivals(arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Arrivals per UTC publication hour and country, with rows over 30 days late.
 
-    The watermark on ``published_at`` lets finished hours leave the state
-    store; rows arrive in publication order, so no row is dropped by it.
+    Counts every row, in whatever order rows arrive: without a watermark none
+    is too late. The state holds one count for each hour and country.
     """
     d = obs_date("date_str")
     late = F.when(d.isNotNull() & (hours_since_midnight("published_at", d) > LATE_HOURS), 1)
-    agg = (arrivals.withWatermark("published_at", "2 hours")
+    agg = (arrivals
            .groupBy(F.window("published_at", "1 hour").alias("w"), country_code("station_id").alias("country_code"))
            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(late).alias("n_late"))
            .select(F.col("w.start").alias("window_start"), "country_code", "n_rows", "n_late"))
@@ -228,11 +224,8 @@ def start_daily_extremes(arrivals: DataFrame, table: str, state: str, checkpoint
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        try:
-            prev = spark.read.parquet(f"{state}/watermark").where(F.col("batch_id") < batch_id).agg(
-                F.max("seen").alias("seen")).first()["seen"]
-        except AnalysisException:
-            prev = None
+        marks = read_if_written(spark, f"{state}/watermark", "seen long, batch_id long")
+        prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("seen").alias("seen")).first()["seen"] if marks else None
         rows = prefix_event_max(_event_micros(df).where(F.col("_event").isNotNull()))
         seen = F.greatest(F.col("_seen"), F.lit(prev)) if prev is not None else F.col("_seen")
         rows = rows.withColumn("_late", F.coalesce(F.col("_event") < seen - F.lit(horizon), F.lit(False)))
