@@ -204,16 +204,17 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, longest: int = 20_000) -> Model | None:
     """Learns from at most ``per_label`` texts a label, of up to ``longest`` bytes each, picked by a hash of the id.
 
-    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic`` (0 or 1).
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic`` (0 or 1); the
+    caller leaves out the labels held back.
     None if either label has no text.
     """
-    rows = docs.select("doc_id", "text").where(F.octet_length("text").between(1, longest)) \
-        .join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
     # Drawn in eight parts, each small enough for Spark to cut it before the shuffle.
     order = Window.partitionBy("toxic", F.pmod(F.xxhash64("doc_id"), F.lit(8))).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = rows.select("doc_id", "toxic", F.row_number().over(order).alias("n")).where(F.col("n") <= max(1, per_label // 8))
-    sample = rows.join(ids.select("doc_id", "toxic").distinct(), ["doc_id", "toxic"], "left_semi") \
-        .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+    drawn = labels.where("toxic IN (0, 1)").select("doc_id", "toxic", F.row_number().over(order).alias("n")) \
+        .where(F.col("n") <= max(1, per_label // 8)).select("doc_id", "toxic").distinct()
+    # Twice per_label ids at most, so they go to the texts and not the texts to them.
+    sample = docs.select("doc_id", "text").where(F.octet_length("text").between(1, longest)) \
+        .join(F.broadcast(drawn), "doc_id").toArrow().sort_by("doc_id")
     toxic = sample.column("toxic").to_numpy().astype(int)
     if len(set(toxic.tolist())) < 2:
         return None
@@ -235,7 +236,7 @@ def toxicity(text: F.Column, model: Model | None) -> F.Column:
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; a fifth of them is held back from learning."""
     docs = read_table(spark, tables_dir, "documents")
-    model = learn_toxicity(docs.where(in_training_part("doc_id")), read_table(spark, tables_dir, "labels"))
+    model = learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(in_training_part("doc_id")))
     return docs.select("doc_id", (~in_training_part("doc_id")).alias("held_out"),
                        toxicity(F.col("text"), model).alias("score")) \
         .withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
