@@ -7,7 +7,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from wxlake.plans.increments import KEYED_SCHEMA, load_increment, merge_batch, reading_schema
+from wxlake.plans.increments import load_increment, merge_batch, read_increments, read_keyed, reading_schema
+from wxlake.plans.pipelines import Interrupted, create_daily_view
 from wxlake.plans.quality import quarantine_bad_lines, split_to_tables
 from wxlake.sources.observations import parse_observation_lines
 from wxlake.streaming.jobs import read_latest, start_hourly_arrivals
@@ -23,9 +24,69 @@ def test_merge_keeps_rows_with_blank_dates(spark):
     at = datetime.datetime(2022, 1, 5)
     first = spark.createDataFrame([reading(f"VM{n:09}", "", n, at) for n in range(40)], reading_schema())
     second = spark.createDataFrame([reading("VM000000099", "", 1, at)], reading_schema())
-    merge_batch(spark, ws.path("keyed"), first, table_exists=False)
-    merge_batch(spark, ws.path("keyed"), second, table_exists=True)
-    assert spark.read.schema(KEYED_SCHEMA).parquet(ws.path("keyed")).count() == 41
+    merge_batch(spark, ws.path("keyed"), first)
+    merge_batch(spark, ws.path("keyed"), second)
+    assert read_keyed(spark, ws.path("keyed")).count() == 41
+
+
+def test_merge_stopped_before_its_record_changes_nothing(spark, monkeypatch):
+    table = new_workspace(spark).path("keyed")
+    old, new = datetime.datetime(2022, 1, 5), datetime.datetime(2022, 2, 5)
+    first = spark.createDataFrame([reading("VM000000001", "20220101", 1, old), reading("VM000000002", "20211231", 2, old)],
+                                  reading_schema())
+    second = spark.createDataFrame([reading("VM000000001", "20220101", 3, new)], reading_schema())
+    merge_batch(spark, table, first)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        # The record of a merge is the only DataFrame made from local rows here.
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_batch(spark, table, second)
+    assert {r.station_id: r.value for r in read_keyed(spark, table).collect()} == {"VM000000001": 1, "VM000000002": 2}
+    for _ in range(2):
+        merge_batch(spark, table, second)
+        assert {r.station_id: r.value for r in read_keyed(spark, table).collect()} == {"VM000000001": 3, "VM000000002": 2}
+
+
+def test_load_stopped_between_file_years_repeats_and_skips_nothing(spark, tmp_path):
+    lake, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    at = datetime.datetime(2022, 1, 5)
+    rows = [reading(f"VM00000000{n}", "20220101", n, at)[:8] + (2020 + n % 3, at) for n in range(9)]
+    source = spark.createDataFrame(rows * 2, reading_schema())
+
+    def stop(year):
+        raise Interrupted(f"after {year}")
+
+    with pytest.raises(Interrupted, match="after 2020"):
+        load_increment(spark, source, lake, state, datetime.datetime(2023, 1, 1), fault=stop)
+    assert read_increments(spark, lake).count() == 6
+    load_increment(spark, source, lake, state, datetime.datetime(2023, 1, 1))
+    assert read_increments(spark, lake).exceptAll(source).count() == 0
+    assert read_increments(spark, lake).count() == 18
+
+
+def test_daily_view_fails_on_a_joined_bad_date_whatever_is_selected(spark):
+    ws = new_workspace(spark)
+    at = datetime.datetime(2022, 1, 5)
+    stations = spark.createDataFrame([("VM000000001", "10.5", "106.25", "A TOWN")], "station_id string, lat string, lon string, name string")
+    stations.write.saveAsTable(ws.table("stations"))
+
+    def add(station, date):
+        row = reading(station, date, 250, at)
+        spark.createDataFrame([row[:2] + ("TAVG",) + row[3:]], reading_schema()).write.mode("append").saveAsTable(ws.table("raw"))
+
+    add("VM000000001", None)
+    add("VM000000001", "20220101")
+    add("VM000000009", "no date")
+    view = create_daily_view(spark, ws.table("daily"), ws.table("raw"), ws.table("stations"))
+    assert {r.created_date for r in view.collect()} == {None, datetime.date(2022, 1, 1)}
+    add("VM000000001", "20220230")
+    for read in (lambda v: v.count(), lambda v: v.select("value").collect(), lambda v: v.collect()):
+        with pytest.raises(Exception, match="invalid yyyyMMdd date: 20220230"):
+            read(spark.table(ws.table("daily")))
 
 
 def test_unreadable_progress_stops_the_load(spark, tmp_path):

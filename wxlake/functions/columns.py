@@ -27,19 +27,19 @@ def country_code(station_id: str | Column = "station_id") -> Column:
 def obs_date(date_str: str | Column = "date_str") -> Column:
     """Lenient ``yyyyMMdd`` parse: exactly eight digits forming a real date, else null."""
     c = _col(date_str)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def strict_date(date_str: str | Column = "date_str") -> Column:
-    """Strict ``yyyyMMdd`` parse that fails the query on a null or invalid date.
+    """Strict ``yyyyMMdd`` parse: null for null, and any other text that is no date fails the query.
 
     The check does not depend on the session's ANSI setting.
     """
     c = _col(date_str)
     parsed = obs_date(c)
     return F.when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit("invalid yyyyMMdd date: "), F.coalesce(c, F.lit("NULL")))),
+        c.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("invalid yyyyMMdd date: "), c)),
     ).otherwise(parsed)
 
 

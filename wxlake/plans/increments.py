@@ -7,32 +7,33 @@
   to it, and never skips rows.
 * ``upsert_batches``: merge publication batches into a table keyed by
   (station_id, date_str, element) that keeps the latest version of every
-  key. The table is partitioned by observation month and key bucket; a
-  batch rewrites only the partitions it touches, and a progress log records
-  merged batches so a restart resumes at the first unmerged one. Merging a
-  batch again changes nothing.
+  key. A batch writes the observation months that it touches anew, beside the
+  old ones, and a record written last puts them in place, so a stop at any
+  moment loses nothing. Merging a batch again changes nothing.
 """
 
 from __future__ import annotations
 
+import calendar
 import datetime
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxlake.functions.columns import utc_date
 from wxlake.operators.versions import VERSION_KEY, latest_versions
-from wxlake.plans.pipelines import Interrupted, ProgressLog
+from wxlake.plans.pipelines import Interrupted
 from wxlake.schemas import READING_FIELDS
 from wxlake.sources.lake import read_if_written, read_table
 from wxlake.workspace import new_workspace
 
-Fault = Callable[[], None]
+Fault = Callable[[int | None], None]
 
 
-def _no_fault() -> None:
+def _no_fault(year: int | None) -> None:
     return None
 
 
@@ -45,11 +46,6 @@ def reading_schema(extra: list[T.StructField] | None = None) -> T.StructType:
     return T.StructType(fields + (extra or []))
 
 
-def _keyed_schema() -> T.StructType:
-    return reading_schema([T.StructField("date_month", T.StringType(), True),
-                           T.StructField("bucket", T.IntegerType(), True)])
-
-
 def _marks(spark: SparkSession, state: str) -> list[tuple[int, datetime.datetime]]:
     rows = read_if_written(spark, state, "load_id long, upto timestamp")
     return sorted((int(r.load_id), r.upto) for r in rows.collect()) if rows else []
@@ -60,8 +56,10 @@ def load_increment(spark: SparkSession, source: DataFrame, lake: str, state: str
     """Append rows with ``published_at`` from the stored mark up to before ``upto``.
 
     Returns the increment's load id. The lake is partitioned by ``file_year``
-    and ``load_id``; the mark is appended to ``state`` only after the data
-    write commits.
+    and ``load_id``. File years are written one after the other, and the mark
+    is appended to ``state`` only after the last one; a load stopped between
+    them starts again and replaces what it had written. ``fault`` is called
+    after each file year, for monitoring.
     """
     marks = _marks(spark, state)
     last_id, low = (marks[-1] if marks else (0, None))
@@ -69,15 +67,16 @@ def load_increment(spark: SparkSession, source: DataFrame, lake: str, state: str
     rows = source.where(F.col("published_at") < F.lit(upto))
     if low is not None:
         rows = rows.where(F.col("published_at") >= F.lit(low))
-    (
-        rows.select(*READING_FIELDS)
-        .withColumn("load_id", F.lit(load_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year", "load_id")
-        .parquet(lake)
-    )
-    fault()
+    for year in [r.file_year for r in rows.select("file_year").distinct().orderBy("file_year").collect()]:
+        (
+            rows.where(F.col("file_year").eqNullSafe(F.lit(year).cast("int"))).select(*READING_FIELDS)
+            .withColumn("load_id", F.lit(load_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_year", "load_id")
+            .parquet(lake)
+        )
+        fault(year)
     spark.createDataFrame([(load_id, upto)], "load_id long, upto timestamp").write.mode("append").parquet(state)
     return load_id
 
@@ -88,87 +87,70 @@ def read_increments(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.schema(schema).parquet(lake).select(*READING_FIELDS)
 
 
-KEYED_SCHEMA = _keyed_schema()
+MERGES = "step long, label string, date_month string, folder string"
 
-# Hash buckets per observation month of the keyed table.
-KEY_BUCKETS = 8
 
+def _merges(spark: SparkSession, table_path: str) -> list[Row]:
+    """What each merge has put in place: a row for every observation month that it rewrote."""
+    log = read_if_written(spark, f"{table_path}/merges", MERGES)
+    return log.orderBy("step").collect() if log else []
 
-def _partitions(buckets: int) -> list[F.Column]:
-    """Partition values of a keyed row: the observation month as written in
-    ``date_str`` (its first six characters) and a hash bucket of the key. An empty
-    date has a name of its own, as an empty partition value reads back as null."""
-    month = F.when(F.col("date_str") == "", "blank").otherwise(F.substring("date_str", 1, 6))
-    return [month.alias("date_month"),
-            F.pmod(F.xxhash64(*VERSION_KEY), F.lit(buckets)).cast("int").alias("bucket")]
 
+def _read_months(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The rows of observation months, given each month's current folder."""
+    paths = [f"{folder}/date_month={month}" for month, folder in folders.items()]
+    return spark.read.schema(reading_schema()).parquet(*paths) if paths else spark.createDataFrame([], reading_schema())
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, table_exists: bool,
-                buckets: int = KEY_BUCKETS) -> None:
-    """Merge one batch into the keyed table, keeping the preferred version per key.
 
-    The table is partitioned by observation month and key bucket. Most rows
-    of a publication batch observe recent days, so a batch reads and
-    rewrites only the few month partitions it touches (dynamic partition
-    overwrite), not the whole table. The merged partitions are checkpointed
-    before the write because the write replaces the files they were read from.
-    """
-    incoming = latest_versions(batch, with_count=False).select("*", *_partitions(buckets))
-    merged_input = incoming.drop("date_month", "bucket")
-    if table_exists:
-        stored = spark.read.schema(KEYED_SCHEMA).parquet(table_path).join(
-            incoming.select("date_month", "bucket").distinct(), ["date_month", "bucket"], "left_semi"
-        )
-        merged_input = stored.drop("date_month", "bucket").unionByName(merged_input)
-    merged = latest_versions(merged_input, with_count=False).select("*", *_partitions(buckets))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_month", "bucket").parquet(table_path))
-
-
-def publication_months(readings: DataFrame) -> list[int]:
-    """Publication months present (``yyyymm`` in UTC), in order."""
-    d = utc_date("published_at")
-    month = (F.year(d) * 100 + F.month(d)).alias("m")
-    return [r.m for r in readings.select(month).distinct().orderBy("m").collect()]
-
-
-def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, progress: str,
-                   months_per_merge: int = 12, stop_after: int | None = None,
-                   buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Merge the readings into the keyed table by publication month, in month order.
-
-    Each month is one batch and the unit of progress: months already in the
-    progress log are skipped, so a rerun resumes at the first unmerged
-    month. Up to ``months_per_merge`` consecutive unmerged months are merged
-    in one step; because a merge keeps the maximum of a total order, this
-    leaves exactly the table that merging them one by one would. All months
-    of a step are logged after its write commits. ``stop_after`` pauses after
-    that many steps in this call. ``buckets`` splits each observation month of
-    the table; raise it so a month's partition files stay near a few hundred MB.
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, label: str = "") -> None:
+    """Merge one batch into the keyed table, keeping the preferred version of each key.
+
+    A merge reads the stored rows of the observation months that the batch
+    touches, writes those months anew into a folder of its own, and then
+    records them under ``merges`` in a single file. That file is the switch:
+    a merge stopped before it has changed nothing, and no stored file is ever
+    overwritten. One merge runs at a time. Rows without a whole key are left out.
     """
-    log = ProgressLog(spark, progress)
-    done = log.done("upsert")
-    d = utc_date("published_at")
-    month_of = F.year(d) * 100 + F.month(d)
-    keyed = readings.where(F.col("station_id").isNotNull() & F.col("date_str").isNotNull()
-                           & F.col("element").isNotNull())
-    pending = [m for m in publication_months(keyed) if m not in done]
-    steps = 0
-    for i in range(0, len(pending), months_per_merge):
-        if stop_after is not None and steps >= stop_after:
-            break
-        group = pending[i:i + months_per_merge]
-        merge_batch(spark, table_path, keyed.where(month_of.isin(group)), table_exists=bool(done) or steps > 0,
-                    buckets=buckets)
-        log.mark_all("upsert", group)
-        steps += 1
-    return read_keyed(spark, table_path)
+    keyed = batch.select(*READING_FIELDS).dropna(subset=VERSION_KEY)
+    month = F.when(F.col("date_str").rlike("^[0-9]{6}"), F.substring("date_str", 1, 6)).otherwise("other")
+    touched = [r.m for r in keyed.select(month.alias("m")).distinct().collect()]
+    merges = _merges(spark, table_path)
+    current = {r.date_month: r.folder for r in merges if r.date_month in touched}
+    merged = latest_versions(_read_months(spark, current).unionByName(keyed), with_count=False)
+    folder = f"{table_path}/rows/{uuid.uuid4().hex}"
+    merged.withColumn("date_month", month).hint("rebalance", "date_month").write.partitionBy("date_month").parquet(folder)
+    step = merges[-1].step + 1 if merges else 1
+    # A batch without keyed rows is recorded too, under no month.
+    rows = [(step, label, m, folder) for m in touched or [None]]
+    spark.createDataFrame(rows, MERGES).coalesce(1).write.mode("append").parquet(f"{table_path}/merges")
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table with the ten reading columns."""
-    return spark.read.schema(KEYED_SCHEMA).parquet(table_path).select(*READING_FIELDS)
+    """The keyed table as the last complete merge left it, with the ten reading columns."""
+    return _read_months(spark, {r.date_month: r.folder for r in _merges(spark, table_path) if r.date_month})
+
+
+def publication_months(readings: DataFrame) -> list[datetime.date]:
+    """First days of the publication months present (in UTC), in order."""
+    month = F.trunc(utc_date("published_at"), "month").alias("m")
+    return [r.m for r in readings.where("published_at IS NOT NULL").select(month).distinct().orderBy("m").collect()]
+
+
+def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, stop_after: int | None = None) -> DataFrame:
+    """Merge the readings into the keyed table, one publication month after the other.
+
+    The table's own record of merges names the months that it holds, so a
+    rerun resumes at the first unmerged one. ``stop_after`` pauses after that
+    many merges in this call.
+    """
+    done = {r.label for r in _merges(spark, table_path)}
+    pending = [m for m in publication_months(readings) if m.isoformat() not in done]
+    for first in pending[:stop_after]:
+        after = (first + datetime.timedelta(days=31)).replace(day=1)
+        low, high = (F.timestamp_seconds(F.lit(calendar.timegm(d.timetuple()))) for d in (first, after))
+        merge_batch(spark, table_path, readings.where((F.col("published_at") >= low) & (F.col("published_at") < high)),
+                    label=first.isoformat())
+    return read_keyed(spark, table_path)
 
 
 # Jobs over a folder of stored tables -------------------------------------------------
@@ -178,14 +160,14 @@ RUN_2_UPTO = datetime.datetime(2023, 1, 1, tzinfo=datetime.timezone.utc)
 
 
 def run_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two increments; the second stops after its write and is restarted with the same arguments."""
+    """Two increments; the second stops part way through its rows and is restarted with the same arguments."""
     ws = new_workspace(spark)
     source = read_table(spark, tables_dir, "readings")
     lake, state = ws.path("lake"), ws.path("load_state")
     load_increment(spark, source, lake, state, RUN_1_UPTO)
 
-    def stop() -> None:
-        raise Interrupted("stopped before the checkpoint of the second increment")
+    def stop(year: int | None) -> None:
+        raise Interrupted(f"stopped after file year {year} of the second increment")
 
     try:
         load_increment(spark, source, lake, state, RUN_2_UPTO, fault=stop)
@@ -199,9 +181,8 @@ def run_upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly publication batches merged into a keyed table, paused once and resumed."""
     ws = new_workspace(spark)
     readings = read_table(spark, tables_dir, "readings").select(*READING_FIELDS)
-    table, progress = ws.path("latest"), ws.path("upsert_progress")
-    upsert_batches(spark, readings, table, progress, stop_after=2)
-    return upsert_batches(spark, readings, table, progress)
+    upsert_batches(spark, readings, ws.path("latest"), stop_after=2)
+    return upsert_batches(spark, readings, ws.path("latest"))
 
 
 # DuckDB statement for the lake after both increments: every row published before 2023.

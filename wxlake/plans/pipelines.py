@@ -194,20 +194,20 @@ def rebuild_daily_table(spark: SparkSession, raw: DataFrame, stations: DataFrame
     return spark.table(table)
 
 
-# Catalog view form of the daily model, over stored raw and station tables.
-DAILY_VIEW_SQL = """
-SELECT r.station_id,
-       CASE WHEN r.date_str RLIKE '^[0-9]{{8}}$' AND try_to_date(r.date_str, 'yyyyMMdd') IS NOT NULL
-            THEN try_to_date(r.date_str, 'yyyyMMdd')
-            ELSE raise_error(concat('invalid yyyyMMdd date: ', coalesce(r.date_str, 'NULL'))) END
-         AS created_date,
+# Catalog view form of the daily model, over stored raw and station tables. The checks stand in the
+# join's condition, so that they hold whichever columns a reader selects, and in one expression over
+# both tables, so that only joined rows meet them.
+DAILY_VIEW_SQL = r"""
+SELECT r.station_id, try_to_date(r.date_str, 'yyyyMMdd') AS created_date,
        r.element, r.value, r.m_flag, r.q_flag, r.s_flag, r.obs_time,
-       CASE WHEN try_cast(s.lat AS DECIMAL(38,9)) IS NOT NULL THEN try_cast(s.lat AS DECIMAL(38,9))
-            ELSE raise_error(concat('not a decimal number: ', s.lat)) END AS lat,
-       CASE WHEN try_cast(s.lon AS DECIMAL(38,9)) IS NOT NULL THEN try_cast(s.lon AS DECIMAL(38,9))
-            ELSE raise_error(concat('not a decimal number: ', s.lon)) END AS lon,
-       s.name AS city
+       try_cast(s.lat AS DECIMAL(38,9)) AS lat, try_cast(s.lon AS DECIMAL(38,9)) AS lon, s.name AS city
 FROM {raw} r JOIN {stations} s ON r.station_id = s.station_id
+  AND CASE WHEN try_cast(s.lat AS DECIMAL(38,9)) IS NULL OR try_cast(s.lon AS DECIMAL(38,9)) IS NULL
+           THEN raise_error(concat_ws(' ', 'not decimal numbers:', s.lat, s.lon))
+           WHEN r.date_str IS NOT NULL
+                AND (NOT r.date_str RLIKE '^[0-9]{{8}}\\z' OR try_to_date(r.date_str, 'yyyyMMdd') IS NULL)
+           THEN raise_error(concat('invalid yyyyMMdd date: ', r.date_str))
+           ELSE true END
 WHERE startswith(r.station_id, '{country}') AND r.element = 'TAVG'
 """
 

@@ -134,8 +134,8 @@ def daily_temperature(readings: DataFrame, stations: DataFrame, country: str = "
     """One row per reading of ``element`` for ``country`` with station coordinates and name.
 
     ``created_date`` is parsed strictly and ``lat``/``lon`` become exact
-    ``decimal(38,9)``; a null or invalid date, or a coordinate that is not a
-    number, fails the query. Checks run after the join, so only matched
+    ``decimal(38,9)``; an invalid date (a null one stays null), or a coordinate
+    that is not a number, fails the query. Checks run after the join, so only matched
     stations can fail it. ``value`` stays in tenths.
     """
     obs = country_element(readings.select(*OBSERVATION_FIELDS), country, element)

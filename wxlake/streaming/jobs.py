@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wxlake.functions.columns import MICROS_PER_DAY, country_code, hours_since_midnight, obs_date, tenths
-from wxlake.plans.increments import KEYED_SCHEMA, merge_batch, reading_schema
+from wxlake.plans.increments import merge_batch, reading_schema
 from wxlake.plans.quality import validate_readings
 from wxlake.plans.reports import yearly_temperature
 from wxlake.schemas import READING_FIELDS
@@ -110,11 +110,7 @@ def start_dedupe(arrivals: DataFrame, sink: str, checkpoint: str, available_now:
 def start_latest_upsert(arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge every batch into a keyed table holding the latest version of each observation."""
     def merge(df: DataFrame, batch_id: int) -> None:
-        keyed = df.where(F.col("station_id").isNotNull() & F.col("date_str").isNotNull()
-                         & F.col("element").isNotNull())
-        spark = df.sparkSession
-        exists = read_if_written(spark, table, KEYED_SCHEMA) is not None
-        merge_batch(spark, table, keyed, table_exists=exists)
+        merge_batch(df.sparkSession, table, df)
     return _start(arrivals.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
