@@ -19,6 +19,7 @@ import datetime
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,7 +94,7 @@ MERGES = "step long, label string, date_month string, folder string"
 def _merges(spark: SparkSession, table_path: str) -> list[Row]:
     """What each merge has put in place: a row for every observation month that it rewrote."""
     log = read_if_written(spark, f"{table_path}/merges", MERGES)
-    return log.orderBy("step").collect() if log else []
+    return sorted(log.collect(), key=lambda r: r.step) if log else []
 
 
 def _read_months(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -121,8 +122,10 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, label: s
     merged.withColumn("date_month", month).hint("rebalance", "date_month").write.partitionBy("date_month").parquet(folder)
     step = merges[-1].step + 1 if merges else 1
     # A batch without keyed rows is recorded too, under no month.
-    rows = [(step, label, m, folder) for m in touched or [None]]
-    spark.createDataFrame(rows, MERGES).coalesce(1).write.mode("append").parquet(f"{table_path}/merges")
+    months = pa.array(touched or [None], pa.string())
+    record = pa.table({"step": [step] * len(months), "label": [label] * len(months), "date_month": months,
+                       "folder": [folder] * len(months)})
+    spark.createDataFrame(record).coalesce(1).write.mode("append").parquet(f"{table_path}/merges")
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
