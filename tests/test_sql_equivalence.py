@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from wxlake.plans import catalog, climate, increments, models, pipelines, quality, reports, steps
+from wxlake.plans import catalog, climate, increments, models, pipelines, quality, refresh, reports, steps
 
 CASES = [
     (reports.run_yearly_temperature, reports.YEARLY_TEMPERATURE_SQL),
@@ -67,6 +67,7 @@ CASES = [
     (pipelines.run_append_country_twice, pipelines.APPEND_COUNTRY_TWICE_SQL),
     (pipelines.run_export_csv_gzip, pipelines.EXPORT_CSV_GZIP_SQL),
     (pipelines.run_publish_yearly_reports, pipelines.PUBLISH_YEARLY_REPORTS_SQL),
+    (refresh.run_full_refresh, refresh.FULL_REFRESH_SQL),
     (steps.run_scan_fixed_width, steps.SCAN_FIXED_WIDTH_SQL),
     (steps.run_country_code, steps.COUNTRY_CODE_SQL),
     (steps.run_filter_element, steps.FILTER_ELEMENT_SQL),

@@ -83,6 +83,9 @@ def test_station_clusters_cover_stations_and_repeat(spark, small_dir):
     rows = first.collect()
     assert rows and all(0 <= r.cluster < 6 for r in rows)
     assert len({r.station_id for r in rows}) == len(rows)
+    measured = {s for s, in duck(small_dir).execute(
+        "SELECT DISTINCT station_id FROM readings WHERE element = 'TMAX' AND value <> -9999").fetchall()}
+    assert all(r.tmax_jan_jul_mean_c is None for r in rows if r.station_id not in measured)
     again = models.run_station_clusters(spark, small_dir)
     assert first.select("station_id", "cluster").exceptAll(again.select("station_id", "cluster")).count() == 0
 

@@ -40,33 +40,23 @@ def tavg_regressor(readings: DataFrame) -> DataFrame:
     All in tenths. When the fit is not unique (fewer than three days, or
     collinear regressors) every column but ``n_days`` is null.
     """
-    shared_root(readings.sparkSession)
-    d = daily_wide(readings, ["TAVG", "TMAX", "TMIN"]).where(
-        F.col("tavg").isNotNull() & F.col("tmax").isNotNull() & F.col("tmin").isNotNull()
-    ).checkpoint(eager=True)
+    d = daily_wide(readings, ["TAVG", "TMAX", "TMIN"]).dropna(subset=["tavg", "tmax", "tmin"])
     m = d.agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n_days"),
         F.avg("tavg").alias("my"), F.avg("tmax").alias("m1"), F.avg("tmin").alias("m2"),
-        F.var_pop("tmax").alias("v11"), F.var_pop("tmin").alias("v22"),
+        F.var_pop("tavg").alias("vy"), F.var_pop("tmax").alias("v11"), F.var_pop("tmin").alias("v22"),
         F.covar_pop("tmax", "tmin").alias("v12"),
         F.covar_pop("tmax", "tavg").alias("c1"), F.covar_pop("tmin", "tavg").alias("c2"),
-    ).first()
-    n = int(m["n"])
-    det = (m["v11"] * m["v22"] - m["v12"] ** 2) if n else 0.0
-    scale = (m["v11"] * m["v22"]) if n else 0.0
-    unique = n >= 3 and scale > 0 and det > SINGULAR_TOLERANCE * scale
-    if unique:
-        b1 = (m["c1"] * m["v22"] - m["c2"] * m["v12"]) / det
-        b2 = (m["c2"] * m["v11"] - m["c1"] * m["v12"]) / det
-        b0 = m["my"] - b1 * m["m1"] - b2 * m["m2"]
-        resid = F.col("tavg") - (F.lit(b0) + F.lit(b1) * F.col("tmax") + F.lit(b2) * F.col("tmin"))
-        return d.agg(
-            F.lit(b0).alias("intercept"), F.lit(b1).alias("coef_tmax"), F.lit(b2).alias("coef_tmin"),
-            F.count(F.lit(1)).alias("n_days"), F.sqrt(F.avg(resid * resid)).alias("rmse"),
-        )
-    none = F.lit(None).cast("double")
-    return d.agg(none.alias("intercept"), none.alias("coef_tmax"), none.alias("coef_tmin"),
-                 F.count(F.lit(1)).alias("n_days"), none.alias("rmse"))
+    )
+    det = F.expr("v11 * v22 - v12 * v12")
+    unique = (F.col("n_days") >= 3) & (det > F.lit(SINGULAR_TOLERANCE) * F.col("v11") * F.col("v22"))
+    fit = m.withColumn("det", F.when(unique, det)) \
+        .withColumn("coef_tmax", F.expr("(c1 * v22 - c2 * v12) / det")) \
+        .withColumn("coef_tmin", F.expr("(c2 * v11 - c1 * v12) / det"))
+    # The variance that a least-squares fit leaves; rounding can take that of a perfect fit below 0.
+    left = F.when(F.col("det").isNotNull(), F.greatest(F.lit(0.0), F.expr("vy - coef_tmax * c1 - coef_tmin * c2")))
+    return fit.select(F.expr("my - coef_tmax * m1 - coef_tmin * m2").alias("intercept"), "coef_tmax", "coef_tmin",
+                      "n_days", F.sqrt(left).alias("rmse"))
 
 
 def precip_markov_chain(readings: DataFrame) -> DataFrame:
@@ -221,18 +211,23 @@ def station_clusters(readings: DataFrame, stations: DataFrame, k: int = 6, seed:
     """Climate type per listed station: k-means over standardised monthly profiles.
 
     Months a station never reported take the mean of its other months of the
-    same element (or 0 after standardising when the element is missing).
+    same element. An element it never reported takes no side: each of its
+    months counts as the mean over all stations, and what is returned of it is null.
     """
     prof = monthly_profiles(readings).join(stations.select("station_id").distinct(), "station_id")
     cols = [c for c in prof.columns if c != "station_id"]
     for e in ["tmax", "tmin", "prcp"]:
         group = [c for c in cols if c.startswith(e)]
-        mean = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in group) / F.greatest(
-            F.lit(1), sum(F.col(c).isNotNull().cast("int") for c in group))
-        for c in group:
-            prof = prof.withColumn(c, F.coalesce(F.col(c), mean))
+        reported = sum(F.col(c).isNotNull().cast("int") for c in group)
+        mean = F.when(reported > 0, sum(F.coalesce(F.col(c), F.lit(0.0)) for c in group) / F.greatest(F.lit(1), reported))
+        prof = prof.withColumns({c: F.coalesce(F.col(c), mean) for c in group})
+    # One row a station; fitting reads them several times.
+    shared_root(readings.sparkSession)
+    prof = prof.checkpoint()
+    overall = prof.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    prof = prof.withColumns({f"full_{c}": F.coalesce(F.col(c), F.lit(overall[c] or 0.0)) for c in cols})
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
+        VectorAssembler(inputCols=[f"full_{c}" for c in cols], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(featuresCol="features", k=k, seed=seed, predictionCol="cluster"),
     ])

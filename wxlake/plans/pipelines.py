@@ -29,6 +29,7 @@ from wxlake.plans.reports import daily_temperature, yearly_temperature
 from wxlake.schemas import OBSERVATION_FIELDS, OBSERVATION_SCHEMA, STATION_FIELDS
 from wxlake.sinks.writers import (
     CSV_OPTIONS,
+    Warehouse,
     append_table,
     create_or_replace_view,
     replace_table,
@@ -63,15 +64,16 @@ def ingest_year(spark: SparkSession, lines: DataFrame, lake: str, year: int, lin
     return scan_lake(spark, lake, years=[year])
 
 
-def load_country(spark: SparkSession, lake: str, year: int, country: str, table: str) -> DataFrame:
-    """Append one year of one country from the lake to ``table`` (eight columns).
+def load_country(spark: SparkSession, lake: str, year: int, country: str, table: str,
+                 warehouse: Warehouse = Warehouse()) -> DataFrame:
+    """Load one year of one country from the lake into ``table`` (eight columns).
 
     Only the ``file_year``/``country_code`` folders are read. An absent
     country appends nothing. Rows are never deduplicated.
     """
     rows = scan_lake(spark, lake, years=[year], countries=[country]).select(*OBSERVATION_FIELDS)
-    append_table(rows, table)
-    return spark.table(table)
+    warehouse.write(rows, table)
+    return warehouse.read(spark, table)
 
 
 def load_country_rows(spark: SparkSession, observations: DataFrame, year: int, country: str,
@@ -140,21 +142,21 @@ def backfill(spark: SparkSession, lines_for_year: Callable[[int], DataFrame], la
 
 
 def load_stations(spark: SparkSession, lines: DataFrame, lake_path: str, table: str,
-                  line: str = "line") -> DataFrame:
-    """Parse station lines, overwrite the station dataset and append it to ``table``.
+                  line: str = "line", warehouse: Warehouse = Warehouse()) -> DataFrame:
+    """Parse station lines, overwrite the station dataset and load it into ``table``.
 
     The table is filled from the dataset just written, so lake and table hold
     the same rows.
     """
     write_parquet(parse_station_lines(lines, line=line).select(*STATION_FIELDS), lake_path)
-    append_table(spark.read.parquet(lake_path), table)
-    return spark.table(table)
+    warehouse.write(spark.read.parquet(lake_path), table)
+    return warehouse.read(spark, table)
 
 
 def publish_yearly_reports(spark: SparkSession, observations: DataFrame, stations: DataFrame,
                            years: Iterable[int], country: str, table_for_year: Callable[[int], str],
-                           checkpoint: bool = True) -> dict[int, str]:
-    """Append the yearly temperature report of each file year to its own table.
+                           checkpoint: bool = True, warehouse: Warehouse = Warehouse()) -> dict[int, str]:
+    """Write the yearly temperature report of each file year to its own table.
 
     One aggregation keyed also by ``file_year`` serves all years, and the
     stations are read once. The small aggregated result is checkpointed to
@@ -169,7 +171,7 @@ def publish_yearly_reports(spark: SparkSession, observations: DataFrame, station
     tables = {}
     for year in years:
         name = table_for_year(year)
-        append_table(report.where(F.col("file_year") == year).drop("file_year"), name)
+        warehouse.write(report.where(F.col("file_year") == year).drop("file_year"), name)
         tables[year] = name
     return tables
 

@@ -1,6 +1,7 @@
 """Writers: the lake, Parquet and CSV datasets, catalog tables and views."""
 
 from wxlake.sinks.writers import (
+    Warehouse,
     CSV_OPTIONS,
     append_table,
     create_or_replace_view,
@@ -11,6 +12,7 @@ from wxlake.sinks.writers import (
 )
 
 __all__ = [
+    "Warehouse",
     "CSV_OPTIONS",
     "append_table",
     "create_or_replace_view",
