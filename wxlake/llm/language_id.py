@@ -106,7 +106,8 @@ def learn_prototypes(docs: DataFrame, per_language: int = 1000, longest: int = 2
             yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([v.tolist() for v in sums.values()])],
                                              ["lang", "vector"])
 
-    partial = rows.join(drawn, ["id", "lang"], "left_semi").select("lang", "text").mapInArrow(
+    # At most per_language ids a language, so they go to the texts and not the texts to them.
+    partial = rows.join(F.broadcast(drawn), ["id", "lang"], "left_semi").select("lang", "text").mapInArrow(
         add_up, "lang string, vector array<double>")
     totals: dict[str, np.ndarray] = {}
     for row in partial.toLocalIterator():
