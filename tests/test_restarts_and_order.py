@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wxlake.plans.increments import load_increment, merge_batch, read_increments, read_keyed, reading_schema
 from wxlake.plans.pipelines import Interrupted, create_daily_view
 from wxlake.plans.quality import quarantine_bad_lines, split_to_tables
+from wxlake.sinks import replace_table
 from wxlake.sources.observations import parse_observation_lines
-from wxlake.streaming.jobs import read_latest, start_hourly_arrivals
+from wxlake.streaming.jobs import read_arrivals, read_latest, start_hourly_arrivals, start_ingest_lake
 from wxlake.workspace import new_workspace
 
 
@@ -126,3 +127,27 @@ def test_hourly_arrivals_count_rows_out_of_order(spark, tmp_path):
         start_hourly_arrivals(arrivals, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
     counted = read_latest(spark, str(tmp_path / "table"), ["window_start", "country_code"])
     assert counted.agg(F.sum("n_rows")).first()[0] == 4
+
+
+def test_rebuilt_table_keeps_its_rows_when_the_next_rebuild_fails(spark):
+    table = new_workspace(spark).table("numbers")
+    replace_table(spark, spark.range(3), table)
+    before = spark.table(table)
+    with pytest.raises(Exception, match="stopped for the test"):
+        replace_table(spark, spark.range(5).select(F.raise_error(F.lit("stopped for the test")).cast("long").alias("id")), table)
+    assert spark.table(table).count() == 3
+    replace_table(spark, spark.range(5), table)
+    assert spark.table(table).count() == 5
+    assert before.count() == 3
+
+
+def test_a_batch_takes_a_period_that_arrives_in_many_files(spark):
+    ws = new_workspace(spark)
+    row = reading("VM000000001", "20220101", 1, datetime.datetime(2022, 1, 5))
+    for period, files in (("a", 3), ("b", 2)):
+        spark.createDataFrame([row] * 6, reading_schema()).repartition(files).write.parquet(ws.path(f"landing/{period}"))
+        arrivals = read_arrivals(spark, ws.path("landing/*"), files_per_batch=None)
+        start_ingest_lake(arrivals, ws.path("lake"), ws.path("ckpt")).awaitTermination()
+    assert spark.read.parquet(ws.path("lake")).count() == 12
+    commits = spark.read.text(ws.path("ckpt/commits")).select(F.input_file_name()).distinct().count()
+    assert commits == 2

@@ -296,7 +296,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_station_catalog(spark: SparkSession, catalog_table: str, lines: DataFrame) -> DataFrame:
-    """Merge the newest station file into the stored catalog table and replace it.
+    """Merge the newest station file into the stored catalog, which ``replace_table`` made, and replace it.
 
     Returns the merged catalog with each station's status. The merged rows
     are checkpointed before the table is replaced, because the merge reads

@@ -30,10 +30,16 @@ from wxlake.sources.lake import read_if_written
 LATE_HOURS = 720.0
 
 
-def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of readings from Parquet files arriving under ``landing`` (oldest first)."""
-    return (spark.readStream.schema(reading_schema()).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream of readings from Parquet files arriving under ``landing`` (oldest first).
+
+    With ``files_per_batch`` None a batch takes every file that is new, which
+    suits feeds that deliver each period in many files.
+    """
+    arrivals = spark.readStream.schema(reading_schema())
+    if files_per_batch is not None:
+        arrivals = arrivals.option("maxFilesPerTrigger", files_per_batch)
+    return arrivals.parquet(landing)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
