@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.llm.columns import in_training_part, read_table
@@ -82,15 +82,17 @@ def learn_prototypes(docs: DataFrame, per_language: int = 1000, longest: int = 2
                      text_column: str = "text", language_column: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages in alphabetical order and their prototypes.
 
-    Learns from at most ``per_language`` texts a language, of up to ``longest``
-    bytes each, picked by a hash of the id. Rows without an id, text or
-    language aren't learnt from; the caller leaves out those held back.
+    Learns from about ``per_language`` texts a language, or all where there are
+    fewer, of up to ``longest`` bytes each, picked by a hash of the id. Rows
+    without an id, text or language aren't learnt from; the caller leaves out
+    those held back.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")) \
         .where("id IS NOT NULL AND lang IS NOT NULL").where(F.octet_length("text").between(1, longest))
-    order = Window.partitionBy("lang").orderBy("draw", "id")
-    drawn = rows.select("id", "lang", F.xxhash64("id").alias("draw")).withColumn("n", F.row_number().over(order)) \
-        .where(F.col("n") <= per_language).select("id", "lang")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    # A row a language goes to the texts; each text then knows by itself whether it is drawn.
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    drawn = rows.join(F.broadcast(counts), "lang").where(draw < per_language / F.col("n"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -103,15 +105,15 @@ def learn_prototypes(docs: DataFrame, per_language: int = 1000, longest: int = 2
                 for lang in set(own.tolist()):
                     sums[lang] = sums.get(lang, 0) + vectors[own == lang].sum(axis=0, dtype=np.float64)
         if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([v.tolist() for v in sums.values()])],
-                                             ["lang", "vector"])
+            # Whole numbers add up to the same total in any order.
+            vectors = pa.array([np.rint(v * 2.0 ** 32).astype(np.int64) for v in sums.values()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), vectors], ["lang", "vector"])
 
-    # At most per_language ids a language, so they go to the texts and not the texts to them.
-    partial = rows.join(F.broadcast(drawn), ["id", "lang"], "left_semi").select("lang", "text").mapInArrow(
-        add_up, "lang string, vector array<double>")
+    partial = drawn.select("lang", "text").mapInArrow(add_up, "lang string, vector array<long>")
     totals: dict[str, np.ndarray] = {}
-    for row in partial.toLocalIterator():
-        totals[row.lang] = totals.get(row.lang, 0) + np.array(row.vector)
+    for row in partial.select("lang", F.posexplode("vector").alias("at", "value")).groupBy("lang", "at") \
+            .agg(F.sum("value").alias("value")).collect():
+        totals.setdefault(row.lang, np.zeros(DIMENSIONS))[row["at"]] = row.value
     names = sorted(totals)
     prototypes = np.array([totals[n] / max(np.linalg.norm(totals[n]), 1e-12) for n in names]).reshape(-1, DIMENSIONS)
     return names, prototypes.astype(np.float32)
