@@ -173,3 +173,16 @@ def test_nearest_vectors_match_brute_force(spark):
         best = np.argsort(away, kind="stable")[:10].tolist()
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == best
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_nearest_vectors_read_more_lists_where_neighbours_lie_in_many(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PER_LIST", 5)  # so that a small table has 800 lists
+    data = np.random.default_rng(5).normal(size=(4000, 32))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(table, table.where("vec_id % 20 = 0")).collect()}
+    true = set()
+    for query in range(0, 4000, 20):
+        away = ((data - data[query]) ** 2).sum(axis=1)
+        away[query] = np.inf
+        true |= {(query, k) for k in np.argsort(away)[:10].tolist()}
+    assert len(found & true) >= 0.92 * len(true)

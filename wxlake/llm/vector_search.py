@@ -3,8 +3,9 @@
 Centroids fitted on a sample are kept even by charging a full list for what it
 holds already. Vectors near a border are filed in every list about as near as
 their nearest. A query walks a graph of the centroids, kept in memory, and
-reads the lists whose centroids are not much farther than the nearest one.
-Every vector is filed; distances are exact, on the original vectors.
+reads the lists with the nearest centroids. How many it reads is measured on
+the table itself: enough that a sample of the queries, compared with every
+vector, finds the wanted share of its true neighbours. Every vector is filed; distances are exact, on the original vectors.
 
 Of equal vectors only the few with the smallest ids can be among anyone's
 nearest, as ties go to smaller ids; the others are set aside before filing, so
@@ -29,6 +30,9 @@ from wxlake.llm.columns import read_table, stored
 SAMPLE = 50_000
 MOST_LISTS = 4096
 PER_LIST = 400
+#: Lists that a query reads at least, and queries that are compared with every vector to see whether it needs more.
+LEAST_READ = 64
+PROBES = 200
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,32 +69,38 @@ class Lists:
     def file(self, vectors: np.ndarray, ratio: float = 1.1, copies: int = 4) -> list[np.ndarray]:
         """The lists of each vector: the nearest, and others up to ``ratio`` times as far away."""
         away = np.sqrt(distances(vectors, self.centroids))
-        order = np.argsort(away, axis=1, kind="stable")[:, :copies]
+        order = np.argpartition(away, min(copies, away.shape[1]) - 1, axis=1)[:, :copies]
         near = np.take_along_axis(away, order, axis=1)
-        return [o[n <= max(ratio * n[0], 1e-12)] for o, n in zip(order, near)]
-
-    def walk(self, query: np.ndarray, ratio: float, most: int) -> list[int]:
-        """Up to ``most`` lists at most ``ratio`` times as far away as the nearest, found along the graph."""
-        def away(rows: np.ndarray) -> np.ndarray:
-            return np.sqrt(((self.centroids[rows] - query) ** 2).sum(axis=1))
-
-        entries = np.unique(np.linspace(0, len(self.centroids) - 1, 32).astype(int))
-        seen = set(entries.tolist())
-        open_ = list(zip(away(entries).tolist(), entries.tolist()))
-        heapq.heapify(open_)
-        best = heapq.nsmallest(most, open_)
+        return [o[n <= max(ratio * n.min(), 1e-12)] for o, n in zip(order, near)]
+
+    def walk(self, query: np.ndarray, most: int) -> list[int]:
+        """The ``most`` lists nearest to the query, found along the graph; all lists if there are no more."""
+        if most >= len(self.centroids):
+            return list(range(len(self.centroids)))
+        seen: set[int] = set()
+        open_: list[tuple[float, int]] = []
+        best: list[tuple[float, int]] = []  # by negative distance, so that the farthest comes first
+
+        def visit(rows: list[int]) -> None:
+            seen.update(rows)
+            for d, at in zip(np.sqrt(((self.centroids[rows] - query) ** 2).sum(axis=1)).tolist(), rows):
+                if len(best) < most:
+                    heapq.heappush(best, (-d, at))
+                elif d < -best[0][0]:
+                    heapq.heapreplace(best, (-d, at))
+                else:
+                    continue
+                heapq.heappush(open_, (d, at))
+
+        visit(np.unique(np.linspace(0, len(self.centroids) - 1, 32).astype(int)).tolist())
         while open_:
             d, at = heapq.heappop(open_)
-            if len(best) == most and d > best[-1][0]:
+            if len(best) == most and d > -best[0][0]:
                 break
             new = [n for n in self.neighbours[at].tolist() if n not in seen]
-            seen.update(new)
             if new:
-                found = list(zip(away(np.array(new)).tolist(), new))
-                for f in found:
-                    heapq.heappush(open_, f)
-                best = heapq.nsmallest(most, best + found)
-        return [at for d, at in best if d <= ratio * best[0][0] + 1e-12]
+                visit(new)
+        return [at for _, at in best]
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -108,28 +118,71 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _array(column: pa.Array | pd.Series) -> np.ndarray:
-    return np.array(column.to_pylist() if isinstance(column, pa.Array) else column.tolist(), np.float64)
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float = 2.0, most_lists: int = 64,
+    if isinstance(column, pa.Array) and len(column):
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return np.array(column.tolist(), np.float64)
+
+
+def lists_to_read(lists: Lists, points: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
+    """Lists that a query must read for a sample of ``queries`` to find the share ``recall`` of its true neighbours."""
+    if len(lists.centroids) <= LEAST_READ:
+        return LEAST_READ
+    drawn = [r.id for r in queries.select("id").orderBy(F.xxhash64("id")).limit(PROBES).collect()]
+    if not drawn:
+        return LEAST_READ
+    probes = queries.where(F.col("id").isin(drawn)).select("id", "vector").toArrow().combine_chunks()
+    own, wanted = probes.column("id").to_numpy(), _array(probes.column("vector").combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids = batch.column("id").to_numpy()
+                away = distances(wanted, _array(batch.column("vector")))
+                away[own[:, None] == ids] = np.inf
+                top = np.argpartition(away, min(k, len(ids)) - 1, axis=1)[:, :k]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.arange(len(own)), top.shape[1])), pa.array(ids[top].ravel()),
+                     pa.array(np.take_along_axis(away, top, axis=1).ravel())], ["probe", "id", "away"])
+
+    nearest_first = F.row_number().over(Window.partitionBy("probe").orderBy("away", "id"))
+    true = points.select("id", "vector").mapInArrow(compare, "probe long, id long, away double") \
+        .where(F.col("away") < float("inf")).withColumn("n", nearest_first).where(F.col("n") <= k).select("probe", "id").collect()
+    held = points.where(F.col("id").isin(list({r.id for r in true}))).select("id", "vector").toArrow().combine_chunks()
+    if not held.num_rows:
+        return LEAST_READ
+    filed = dict(zip(held.column("id").to_pylist(), map(set, map(np.ndarray.tolist, lists.file(_array(held.column("vector").combine_chunks()))))))
+    most = LEAST_READ
+    while most < len(lists.centroids):
+        read = [set(lists.walk(q, most)) for q in wanted]
+        if np.mean([not read[r.probe].isdisjoint(filed[r.id]) for r in true]) >= recall:
+            break
+        most += most // 4
+    return most
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95,
             id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every query: ``query_id, rank, vec_id, score``.
 
     ``queries`` are rows of ``vectors``; a query is no candidate for itself.
     ``score`` is the Euclidean distance; ties go to the smaller id. Repeated
-    rows with one id count once. Lists are read up to ``ratio`` times as far
-    away as the nearest, at most ``most_lists``.
+    rows with one id count once. Queries read as many lists as it takes to find
+    the share ``recall`` of the true neighbours, measured on a sample of them.
     """
     rows = usable(vectors, id_column, vector_column).dropDuplicates(["id"])
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     points = stored(rows.withColumn("n", first).where(F.col("n") <= k + 1).drop("n"), "vectors")
     total = points.count()
-    asked = queries.select(F.col(id_column).cast("long").alias("id")).distinct().join(rows, "id")
     if not total:
         return points.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     share = min(1.0, 1.2 * SAMPLE / total)
     sample = points.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= share * 1_000_000).limit(SAMPLE)
     lists = Lists.fit(_array(sample.toArrow().column("vector").combine_chunks()), min(MOST_LISTS, total // PER_LIST + 1))
+    # Equal queries are searched once, under the smallest of their ids.
+    asked = stored(queries.select(F.col(id_column).cast("long").alias("id")).distinct().join(rows, "id")
+                   .withColumn("asked", F.min("id").over(Window.partitionBy("vector"))), "vector-queries")
+    searched = asked.where("id = asked").select("id", "vector")
+    most = lists_to_read(lists, points, searched, k, recall)
     # Lists that outgrow a task's memory are cut in even parts, each of which every query reads.
     parts = total // (len(lists.centroids) * 20_000) + 1
 
@@ -143,36 +196,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float =
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [lists.walk(q, ratio, most_lists) for q in _array(batch.column("vector"))]
+            found = [lists.walk(q, most) for q in _array(batch.column("vector"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
                                              ["id", "vector", "lists"])
 
     filed = points.mapInArrow(file, "id long, vector array<double>, lists array<long>") \
         .select("id", "vector", F.explode("lists").alias("list"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("long").alias("part"))
-    # Equal queries are searched once, under the smallest of their ids.
-    same = asked.select("id", F.min("id").over(Window.partitionBy("vector")).alias("asked"))
-    routed = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector") \
-        .mapInArrow(route, "id long, vector array<double>, lists array<long>") \
+    routed = searched.mapInArrow(route, "id long, vector array<double>, lists array<long>") \
         .select("id", "vector", F.explode("lists").alias("list")) \
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def search(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"asked": [], "vec_id": [], "score": []})]
         if len(wanted) and len(held):
-            held = held.sort_values("id")
+            asked_ids, asked_vectors = wanted["id"].to_numpy(), _array(wanted["vector"])
             ids, vectors_ = held["id"].to_numpy(), _array(held["vector"])
-            for query_id, query in zip(wanted["id"], _array(wanted["vector"])):
-                away = np.sqrt(((vectors_ - query) ** 2).sum(axis=1))
-                top = np.argsort(away, kind="stable")[:k + 1]
-                found.append(pd.DataFrame({"asked": query_id, "vec_id": ids[top], "score": away[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"asked": [], "vec_id": [], "score": []})
+            last, step = min(k, len(ids) - 1), 2_000_000 // len(ids) + 1
+            for at in range(0, len(asked_ids), step):
+                part = asked_vectors[at:at + step]
+                rough = distances(part, vectors_)
+                # Rounding may swap vectors about as far away, so all of them are measured exactly.
+                error = 1e-11 * ((part * part).sum(axis=1) + (vectors_ * vectors_).sum(axis=1).max())
+                query, near = np.nonzero(~(rough > (np.partition(rough, last, axis=1)[:, last] + error)[:, None]))
+                away = np.sqrt(((vectors_[near] - part[query]) ** 2).sum(axis=1))
+                order = np.lexsort((ids[near], away, query))
+                query, near, away = query[order], near[order], away[order]
+                top = np.arange(len(query)) - np.searchsorted(query, query) <= k
+                found.append(pd.DataFrame({"asked": asked_ids[at + query[top]], "vec_id": ids[near[top]], "score": away[top]}))
+        return pd.concat(found[1:] or found)
 
     hits = routed.groupBy("list", "part").cogroup(filed.groupBy("list", "part")).applyInPandas(
         search, "asked long, vec_id long, score double").distinct()
     top = F.row_number().over(Window.partitionBy("asked").orderBy("score", "vec_id"))
     best = hits.withColumn("n", top).where(F.col("n") <= k + 1).drop("n")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return same.join(best, "asked").where(F.col("id") != F.col("vec_id")) \
+    return asked.select("id", "asked").join(best, "asked").where(F.col("id") != F.col("vec_id")) \
         .select(F.col("id").alias("query_id"), "vec_id", "score").withColumn("rank", rank) \
         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
