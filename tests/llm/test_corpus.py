@@ -123,6 +123,19 @@ def test_personal_data_by_form_and_context(spark):
     assert not found[unseen + 1].spans and not found[unseen + 2].spans
 
 
+def test_personal_data_written_with_blanks_is_learnt_from_and_found(spark):
+    # Made-up numbers and addresses.
+    texts = [f"Phone: +1 (614) 555-80{k} is new" for k in range(10, 22)]
+    texts += [f"write to {a}{b}@example.org soon" for a in "abcd" for b in "xyz"]
+    new = {"Phone: 0170 1234567 works": (7, 19), "Phone: (0170) 123-4567.": (7, 22), "write to user 1": None,
+           "write to jo123456, please": (9, 17), "about 0170 1234568": None}
+    docs = spark.createDataFrame(list(enumerate([*texts, *new])), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    for k, span in enumerate(new.values(), len(texts)):
+        assert [(s.start, s.end) for s in found[k].spans] == ([span] if span else [])
+        assert not found[k].by_form
+
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "éèêüöäst"}
     rows = [(k, " ".join("".join(DRAW.choice(alphabets[lang]) for _ in range(5)) for _ in range(20)), lang)

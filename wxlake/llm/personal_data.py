@@ -1,9 +1,9 @@
 """Personal data in texts, found by form and then by context, in DataFrame operations alone.
 
 Addresses and numbers of a strict form (`FORMS`) are found first and always
-stay. They are the seeds of a bootstrap: the words before them become lexical
-patterns, and other identifiers (runs with six digits or more that fit no
-form) share those patterns. Patterns and identifiers score each other in
+stay. Whole, they are the seeds of a bootstrap: the words before them become
+lexical patterns, and other identifiers (runs with six digits or more that fit
+no form, blanks between groups of digits included) share those patterns. Patterns and identifiers score each other in
 turns: a pattern is as good as the share of known personal data among what it
 introduces, an unknown identifier as likely as its patterns are good. Patterns
 that end up confident and well supported then mark the identifiers behind them.
@@ -13,6 +13,8 @@ Texts are read once; all later steps work on the small table of spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,12 @@ FORMS = {
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 KINDS = list(FORMS)
-#: A run of identifier characters with a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])[A-Za-z@._%+-]*+[0-9][A-Za-z0-9@._%+-]*+"
+#: A run of identifier characters with a digit, and groups of digits behind it after a single blank or bracket.
+IDENTIFIER = (r"(?<![A-Za-z0-9@._%+-])(?:\((?=[0-9]++\)\x20?[0-9]))?+[A-Za-z@._%+-]*+[0-9](?:[@._%+-]*+[A-Za-z0-9]++)*+"
+              r"(?:\)?\x20?\(?[0-9]++(?:[.-][0-9]++)*+(?![A-Za-z0-9@_%+]))*+")
+#: Printable ASCII, which all that has a form consists of, and private characters that stand for it in `marked`.
+PLAIN = "".join(map(chr, range(0x20, 0x7F)))
+MARKED = "".join(map(chr, range(0xE000, 0xE000 + len(PLAIN))))
 _SPAN = "struct<kind: int, start: int, end: int>"
 _FOUND = "array<struct<start: int, end: int, value: string, before: string>>"
 
@@ -98,14 +104,38 @@ def _in_order(spans: Column) -> Column:
     return F.transform(keyed, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
+def marked(text: Column, known: Column) -> Column:
+    """``text`` with the characters of its known spans replaced by those of `MARKED`, so that no other match runs into them."""
+    def marks(kind: str) -> Callable[[Column], Column]:
+        pattern = FORMS[kind][1]
+
+        def piece(m: Column) -> Column:
+            value = F.when(is_valid(kind, m["value"]), F.translate(m["value"], PLAIN, MARKED)).otherwise(m["value"])
+            return F.concat(m["gap"], F.coalesce(value, F.lit("")))
+
+        def mark(text: Column) -> Column:
+            parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+            has_kind = F.exists(known, lambda s: s["kind"] == KINDS.index(kind))
+            return F.when(has_kind, F.array_join(F.transform(parts, piece), "")).otherwise(text)
+
+        return mark
+
+    # Those that can hold others come first.
+    for kind in ("email", "phone", "ip", "card"):
+        # As the only element of an array the text is worked out once.
+        text = F.get(F.transform(F.array(text), marks(kind)), F.lit(0))
+    return text
+
+
 def identifiers(text: Column, known: Column) -> Column:
-    """Identifiers with the kind of the known span that they overlap, if any, and the pattern before them.
+    """The known spans and other identifiers, with the kind of the known ones and the pattern before each.
 
     The pattern is the last word before the identifier with what follows it, in lower case.
     """
-    found = F.filter(matches(text, IDENTIFIER), lambda m: m["before"].rlike(r"\p{L}"))
+    every = matches(marked(text, known), f"[{MARKED[0]}-{MARKED[-1]}]++|{IDENTIFIER}")
+    found = F.filter(every, lambda m: m["before"].rlike(r"\p{L}"))
     return F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+        m["start"].alias("start"), m["end"].alias("end"), F.translate(m["value"], MARKED, PLAIN).alias("value"),
         F.lower(F.regexp_extract(m["before"], r"(\p{L}++[^\p{L}]*+)\z", 1)).alias("pattern"),
         F.get(F.filter(known, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])), F.lit(0))["kind"].alias("kind")))
 
@@ -147,10 +177,10 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, confidence: float = 0.8
     text = F.col("text")
     read = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")) \
         .withColumn("by_form", spans_by_form(text))
-    has_digit = text.rlike("[0-9]")
+    may_have = text.rlike("[0-9]") | (F.size("by_form") > 0)
     found = stored(read.select(
         F.monotonically_increasing_id().alias("row"), "id", "by_form",
-        F.when(has_digit, identifiers(text, F.col("by_form"))).alias("identifiers")), "spans")
+        F.when(may_have, identifiers(text, F.col("by_form"))).alias("identifiers")), "spans")
     seen = found.select("row", F.inline("identifiers")).where("pattern != ''")
     patterns = confident_patterns(seen, rounds, confidence, support)
     unknown = seen.where(F.col("kind").isNull() & (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 6)).drop("kind")
