@@ -1,9 +1,9 @@
 """Near copies: documents whose sets of five-word shingles have a Jaccard similarity of at least 0.8.
 
 1. Equal texts become one class, however many there are.
-2. Every class gets MinHash signatures for a forest of prefix tries. Prefixes
-   start long and are shortened until the expected recall at the threshold
-   reaches its target; classes under one trie node are candidates.
+2. Every class gets MinHash signatures in bands of one length, the longest at
+   which the expected recall at the threshold reaches its target; classes that
+   agree in a whole band (a node, below) are candidates.
 3. A node names its smallest class as hub, so it gives a link a member, not a
    link a pair; connected candidates form a group.
 4. Groups are compared exactly, in packs of small groups and in pairs of
@@ -27,14 +27,14 @@ from wxlake.llm.words import mix, shingle_hashes, slices, split_words
 from wxlake.operators.geo import connected_components
 
 TREES = 32
-#: The longest prefix that a trie offers.
+#: The longest band.
 LONGEST_PREFIX = 16
 #: Classes compared with each other in one task, about.
 BLOCK = 512
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
-    """The longest prefix at which a pair of this similarity shares a node of some tree with the wanted chance."""
+    """The longest band at which a pair of this similarity agrees in some band with the wanted chance."""
     length = LONGEST_PREFIX
     while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
         length -= 1
@@ -49,7 +49,7 @@ def text_shingles(texts: list[str], size: int) -> Iterator[np.ndarray]:
 
 
 def node_keys(texts: list[str], size: int, length: int) -> list[np.ndarray | None]:
-    """For each text the keys of its nodes, one a tree; none for a text without words."""
+    """For each text the keys of its nodes, one a band; none for a text without words."""
     sets = list(text_shingles(texts, size))
     full = [k for k, s in enumerate(sets) if len(s)]
     keys: list[np.ndarray | None] = [None] * len(texts)
