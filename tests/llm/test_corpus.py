@@ -19,6 +19,7 @@ from wxlake.llm import (
     toxicity,
     vector_search,
 )
+from wxlake.llm.words import shingle_hashes, split_words
 
 DRAW = random.Random(4)
 WORDS = ["".join(DRAW.choice("aeioulnrst") for _ in range(DRAW.randint(2, 8))) for _ in range(400)]
@@ -93,6 +94,20 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {r.first_word for r in found if r.doc_id == 0} == {50}
 
 
+def test_leaks_with_distant_fingerprints_are_found():
+    draw, far = random.Random(6), 0
+    for _ in range(3000):
+        item = [draw.choice(WORDS) for _ in range(50)]
+        edited = item[:25] + ["changed"] + item[26:]
+        prints = [decontamination.fingerprints(decontamination.votes(shingle_hashes(split_words([" ".join(words)]).hashes, 5))
+                                               .sum(axis=0, keepdims=True))[0] for words in (item, edited)]
+        if int(prints[0] ^ prints[1]).bit_count() > 17:
+            far += 1
+            found = decontamination.Benchmark(((1, " ".join(item)),), 5).find(split_words([" ".join(edited)]).hashes, 0.8)
+            assert [f["item_id"] for f in found] == [1]
+    assert far
+
+
 #: Made-up personal data for the test.
 PERSONAL = ["a@b.c_d@e.f x@y.z", "1.2.3.4.5.6.7.8 999.1.1.1 001.02.3.4", "+1 (614) 555-8001. +49 30 1234567 -",
             "4111 1111 1111 1111 4111-1111-1111-1111 1", "🙂 a.b%c+d@mail.example.com, é 10.0.0.1", "", None, "1 " * 20000]

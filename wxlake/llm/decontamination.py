@@ -2,7 +2,7 @@
 
 A window as long as an item slides over the text, and its shingles vote a
 64-bit fingerprint. Item fingerprints are indexed by six blocks of bits: two
-fingerprints within 17 bits of each other agree in some block up to two bits,
+fingerprints within 23 bits of each other agree in some block up to three bits,
 so looking up every block finds all items within that radius. The windows
 found are then compared with the item exactly, by their weighted shingles.
 Windows without any shingle of the benchmark can't be similar to an item and
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from wxlake.llm.columns import read_table
 from wxlake.llm.words import shingle_hashes, slices, split_words
 
-RADIUS = 17
+RADIUS = 23
 #: First bit and width of each block; RADIUS // 6 flipped bits are looked up in each.
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: Items that one pass over the documents compares; larger benchmarks take several passes.
-ITEMS_A_PASS = 5000
+ITEMS_A_PASS = 1500
 FOUND = "array<struct<item_id: long, first_word: int, similarity: double>>"
 
 
