@@ -18,11 +18,12 @@ from wxlake.llm.columns import free_names, read_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: those that are null or have no letter."""
+    """Fills in missing languages, and drops documents in which none can be told: those that are null or have no letter."""
     names, prototypes = language_id.learn_prototypes(docs)
     (found,) = free_names(docs, "found_language")
     marked = docs.withColumn(found, language_id.language(F.col("text"), names, prototypes))
-    return marked.where(~F.col(f"{found}.lang").eqNullSafe(language_id.UNDETERMINED)).select(*docs.columns)
+    kept = marked.where(~F.col(f"{found}.lang").eqNullSafe(language_id.UNDETERMINED))
+    return kept.withColumn("lang", F.coalesce("lang", f"{found}.lang")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wxlake.llm import (
     decontamination,
     language_id,
@@ -163,6 +164,15 @@ def test_language_of_held_out_texts(spark):
     assert language_id.learn_prototypes(docs.limit(0))[0] == []
 
 
+def test_missing_languages_are_filled_in(spark):
+    rows = [(k, " ".join("".join(DRAW.choice(letters) for _ in range(5)) for _ in range(20)), lang)
+            for k, (lang, letters) in enumerate([("aa", "abcdefgh"), ("bb", "mnopqrst")] * 20)]
+    docs = spark.createDataFrame([*rows, (90, rows[0][1], None), (91, rows[1][1], None), (92, "12 !", None)],
+                                 "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {k: lang for k, _, lang in rows} | {90: "aa", 91: "bb"}
+
+
 def test_toxicity_of_held_out_texts_and_its_gradients():
     # Made-up words stand for insults.
     texts = [prose(60) + (" zorgish blarf " + prose(20) if k % 3 == 0 else "") for k in range(300)]
