@@ -29,7 +29,7 @@ BLOCK, QUERIES = 4096, 512
 SAMPLE = 10_000
 #: Vectors of one block that are named for one query; where more may belong to its result, the block is compared whole.
 NAMED = 64
-CELLS = 64
+CELLS = 256
 
 
 @dataclass
