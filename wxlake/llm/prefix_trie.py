@@ -55,6 +55,11 @@ def _content(*when: F.Column) -> list[F.Column]:
     return [part("z1", 3).alias("x1"), part("z2", 4).alias("x2")]
 
 
+def _dealt_anew(groups: DataFrame, column: str) -> DataFrame:
+    """Groups away from the rows that they were made of, so that Spark can split the rows of a large one when both are joined."""
+    return groups.repartition(column)
+
+
 def _cut(rows: DataFrame, half: int, level: int) -> DataFrame:
     """Cut the trees of ``2 * half`` turns in the middle: name the beginnings that go on below, and hang the rests under them."""
     segment = F.floor((F.col("pos") - 1) / (2 * half))
@@ -64,7 +69,7 @@ def _cut(rows: DataFrame, half: int, level: int) -> DataFrame:
         *_content(~below), F.max("n").alias("n_all"), F.max(below).alias("goes_on")).where("goes_on")
     same = ["segment", "tree", "x1", "x2"]
     names = fronts.groupBy(*same).agg(F.min("seq").alias("name"), F.sum("n_all").alias("total"))
-    named = fronts.join(names, same).select("segment", "seq", "name", "total")
+    named = fronts.join(_dealt_anew(names, "name"), same).select("segment", "seq", "name", "total")
     cut = rows.withColumn("segment", segment).withColumn("below", below).join(named, ["segment", "seq"], "left")
     # Above the cut, one of the sequences with a name stands for all.
     kept = cut.where(F.col("below") | F.col("name").isNull() | (F.col("seq") == F.col("name")))
@@ -104,13 +109,18 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
     # Of equal conversations one goes on, with their number.
     whole = said.groupBy("conv_id").agg(*_content(), F.max("pos").alias("length"))
     classes = whole.groupBy("x1", "x2", "length").agg(F.min("conv_id").alias("seq"), F.count("*").alias("n"))
-    members = stored(whole.join(classes, ["x1", "x2", "length"]).select("conv_id", "seq", "n", "length"), "trie-classes")
+    members = stored(whole.join(_dealt_anew(classes, "seq"), ["x1", "x2", "length"]).select("conv_id", "seq", "n", "length"), "trie-classes")
     first, count, deepest = members.agg(F.min("conv_id"), F.count("*"), F.max("length")).first()
-    rows = said.join(members.where("conv_id = seq").select("seq", "n"), said["conv_id"] == F.col("seq")) \
-        .select("seq", "n", F.lit(first).cast("long").alias("tree"), "pos", "z1", "z2", "chars")
+    leading = members.where("conv_id = seq").select("seq", "n", "length")
+    sequences = stored(said.join(leading, said["conv_id"] == F.col("seq"))
+                       .select("seq", "n", F.lit(first).cast("long").alias("tree"), "pos", "z1", "z2", "chars", "length"), "trie-sequences")
     halves = [1 << k for k in range(max(0, (deepest or 1) - 1).bit_length() - 1, -1, -1)]
+    # A sequence joins at the first cut that it reaches beyond.
+    rows = sequences.where("length < 0").drop("length")
     for level, half in enumerate(halves):
-        rows = stored(_cut(rows, half, level), "trie-cut")
+        joining = sequences.where(F.col("length").between(half + 1, 2 * half)).drop("length")
+        rows = stored(_cut(rows.unionByName(joining, allowMissingColumns=True), half, level), "trie-cut")
+    rows = rows.unionByName(sequences.where("length = 1").drop("length"), allowMissingColumns=True)
 
     unders = [f"under_{k}" for k in range(len(halves))]
     nodes = rows.groupBy("pos", "tree", "z1", "z2", (F.col("chars") == END).alias("is_end")).agg(
@@ -127,20 +137,24 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
     totals = stored(totals, "trie-totals")
     top = totals.agg(F.sum(F.when(F.col("depth") == 1, 1).otherwise(0)).alias("n_children"), F.sum("n_leaves").alias("n_leaves"),
                      F.sum("saved_tokens").alias("saved_tokens"))
+    finished = totals.where("depth < 0")
     for level, half in enumerate(halves):
-        grafts = totals.where(F.col(f"under_{level}").isNotNull()).groupBy(
+        # Nodes in the middle of larger trees have what hangs below them; those in the middle of these trees get it now.
+        weights = finished.unionByName(totals.where(F.col("depth") % (2 * half) != 0))
+        grafts = weights.where(F.col(f"under_{level}").isNotNull()).groupBy(
             (F.floor((F.col("depth") - 1) / half) * half).alias("depth"), F.col(f"under_{level}").alias("conv_id")
         ).agg(F.sum("n_leaves").alias("more_leaves"), F.sum("saved_tokens").alias("more_saved"))
-        totals = stored(totals.join(grafts, ["depth", "conv_id"], "left").select(
+        middle = totals.where(F.col("depth") % (2 * half) == half)
+        finished = finished.unionByName(stored(middle.join(grafts, ["depth", "conv_id"], "left").select(
             "conv_id", "depth", "parent_conv_id", "n_convs", "n_children",
             (F.col("n_leaves") + F.coalesce("more_leaves", F.lit(0))).alias("n_leaves"),
-            (F.col("saved_tokens") + F.coalesce("more_saved", F.lit(0))).alias("saved_tokens"), *unders[level + 1:]), "trie-grafted")
+            (F.col("saved_tokens") + F.coalesce("more_saved", F.lit(0))).alias("saved_tokens"), *unders), "trie-grafted"))
 
     root = top.where(F.lit(count > 0)).select(
         F.lit(first).cast("long").alias("conv_id"), nothing.alias("depth"), F.lit(None).cast("long").alias("parent_conv_id"),
         F.lit(count).cast("long").alias("n_convs"), F.coalesce("n_children", nothing).cast("long").alias("n_children"),
         F.greatest(F.coalesce("n_leaves", nothing), F.lit(1)).alias("n_leaves"), F.coalesce("saved_tokens", nothing).alias("saved_tokens"))
-    return totals.unionByName(root), ended
+    return finished.drop(*unders).unionByName(root), ended
 
 
 def with_end_hashes(nodes: DataFrame, ends: DataFrame) -> DataFrame:
