@@ -36,10 +36,14 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str, min_length
     """Hashes of the lines found in at least ``min_docs`` documents, with the smallest id that holds each."""
     keys = F.transform(F.split(F.col(text_column), "\n", -1), line_key)
     long_keys = F.array_distinct(F.filter(keys, lambda k: F.length(k) >= min_length))
-    return (
+    hashes = (
         docs.where(F.col(id_column).isNotNull())
         .select(F.col(id_column).alias("id"), F.explode(long_keys).alias("key"))
         .select("id", *_hashes(F.col("key")))
+    )
+    # Rows that repeat an id are one document. The first and last id tell two documents apart; more must be counted.
+    return (
+        (hashes.distinct() if min_docs > 2 else hashes)
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("n"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where((F.col("n") >= min_docs) & (F.col("first_id") != F.col("last_id")))
@@ -64,9 +68,8 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, min_docs: int = 2, id_col
     shared = repeated_lines(docs, id_column, text_column, min_length, min_docs)
     # The text's hash tells apart different rows that carry the same id.
     lines = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias(own_id), F.xxhash64(text_column).alias(mark),
-        F.posexplode(F.split(F.col(text_column), "\n", -1)).alias("pos", "line"),
-    ).withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_length)
+        F.col(id_column).alias(own_id), F.xxhash64(text_column).alias(mark), F.split(F.col(text_column), "\n", -1).alias("lines"),
+    ).select(own_id, mark, F.posexplode("lines").alias("pos", "line")).withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_length)
     losses = (
         lines.select(own_id, mark, "pos", *_hashes(F.col("key")))
         .join(shared, ["h1", "h2"])
@@ -77,11 +80,17 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, min_docs: int = 2, id_col
     cut = docs.join(losses, (docs[id_column] == losses[own_id]) & (F.xxhash64(docs[text_column]) == losses[mark]), "left")
     all_lines = F.split(F.col(text_column), "\n", -1)
     n_lost = F.coalesce(F.size(lost), F.lit(0))
-    # The runs of lines between two lost ones, before the first and after the last.
+    def without_lost(held: F.Column) -> F.Column:
+        """The runs of lines before the first lost one, between two of them, and after the last."""
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(held["bounds"]) - 1), lambda i: F.slice(
+            held["lines"], F.element_at(held["bounds"], i) + 2,
+            F.element_at(held["bounds"], i + 1) - F.element_at(held["bounds"], i) - 1)))
+
     bounds = F.concat(F.array(F.lit(-1)), F.col(lost), F.array(F.size(all_lines)))
-    runs = F.transform(F.sequence(F.lit(1), F.size(lost) + 1), lambda i: F.slice(
-        all_lines, F.element_at(bounds, i) + 2, F.element_at(bounds, i + 1) - F.element_at(bounds, i) - 1))
-    kept = F.when(F.col(lost).isNull(), F.col(text_column)).otherwise(F.array_join(F.flatten(runs), "\n"))
+    # As the only element of an array, lines and bounds are worked out once, not for every run.
+    held = F.array(F.struct(all_lines.alias("lines"), bounds.alias("bounds")))
+    kept = F.when(F.col(lost).isNull(), F.col(text_column)).otherwise(
+        F.array_join(F.get(F.transform(held, without_lost), F.lit(0)), "\n"))
     return cut.select(
         *[kept.alias(c) if c == text_column else F.col(c) for c in docs.columns],
         F.size(all_lines).cast("long").alias("n_lines"), n_lost.cast("long").alias("n_dropped"),
