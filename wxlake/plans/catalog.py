@@ -24,7 +24,7 @@ from wxlake.operators.readings import daily_values, usable_readings
 from wxlake.operators.stations import small_side, unique_stations
 from wxlake.plans.sql_fragments import STATIONS_CTE, USABLE_CTE
 from wxlake.schemas import STATION_FIELDS
-from wxlake.sinks.writers import replace_table
+from wxlake.sinks.versions import replace_table
 from wxlake.sources.lake import read_table
 from wxlake.sources.stations import parse_station_lines
 from wxlake.workspace import new_workspace
@@ -296,7 +296,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_station_catalog(spark: SparkSession, catalog_table: str, lines: DataFrame) -> DataFrame:
-    """Merge the newest station file into the stored catalog, which ``replace_table`` made, and replace it.
+    """Merge the newest station file into the stored catalog and replace it.
 
     Returns the merged catalog with each station's status. The merged rows
     are checkpointed before the table is replaced, because the merge reads

@@ -32,11 +32,11 @@ from wxlake.sinks.writers import (
     Warehouse,
     append_table,
     create_or_replace_view,
-    replace_table,
     write_csv_gzip,
     write_lake_year,
     write_parquet,
 )
+from wxlake.sinks.versions import load_once, replace_table
 from wxlake.sources.lake import read_if_written, read_table, scan_lake
 from wxlake.sources.observations import parse_observation_lines, raw_fields
 from wxlake.sources.stations import parse_station_lines
@@ -73,7 +73,7 @@ def load_country(spark: SparkSession, lake: str, year: int, country: str, table:
     """
     rows = scan_lake(spark, lake, years=[year], countries=[country]).select(*OBSERVATION_FIELDS)
     warehouse.write(rows, table)
-    return warehouse.read(spark, table)
+    return warehouse.read(spark, table).select(*OBSERVATION_FIELDS)
 
 
 def load_country_rows(spark: SparkSession, observations: DataFrame, year: int, country: str,
@@ -124,8 +124,10 @@ def backfill(spark: SparkSession, lines_for_year: Callable[[int], DataFrame], la
     Restartable: completed loads are recorded in the progress log at
     ``progress``. A rerun with the same arguments skips years already loaded
     and redoes the others from their lake write, which replaces any
-    half-written year folder. ``hook(step, year)`` is called after each step
-    ("lake_written", "loaded"), for monitoring.
+    half-written year folder. ``table`` keeps each year's rows apart, so a year
+    loaded but not recorded before a stop replaces its own rows.
+    ``hook(step, year)`` is called after each step ("lake_written",
+    "appended", "loaded"), for monitoring.
     """
     log = ProgressLog(spark, progress)
     task = f"load:{table}:{country}"
@@ -135,10 +137,11 @@ def backfill(spark: SparkSession, lines_for_year: Callable[[int], DataFrame], la
             continue
         ingest_year(spark, lines_for_year(int(year)), lake, int(year), line=line)
         hook("lake_written", int(year))
-        load_country(spark, lake, int(year), country, table)
+        load_once(spark, scan_lake(spark, lake, years=[int(year)], countries=[country]), table, f"{country} {int(year)}")
+        hook("appended", int(year))
         log.mark(task, int(year))
         hook("loaded", int(year))
-    return spark.table(table)
+    return spark.table(table).select(*OBSERVATION_FIELDS)
 
 
 def load_stations(spark: SparkSession, lines: DataFrame, lake_path: str, table: str,

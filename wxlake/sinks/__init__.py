@@ -5,18 +5,20 @@ from wxlake.sinks.writers import (
     CSV_OPTIONS,
     append_table,
     create_or_replace_view,
-    replace_table,
     write_csv_gzip,
     write_lake_year,
     write_parquet,
 )
+from wxlake.sinks.versions import load_once, replace_table, switch_partition
 
 __all__ = [
     "Warehouse",
     "CSV_OPTIONS",
     "append_table",
     "create_or_replace_view",
+    "load_once",
     "replace_table",
+    "switch_partition",
     "write_csv_gzip",
     "write_lake_year",
     "write_parquet",
