@@ -224,3 +224,59 @@ def test_nearest_vectors_read_more_lists_where_neighbours_lie_in_many(spark, mon
         away[query] = np.inf
         true |= {(query, k) for k in np.argsort(away)[:10].tolist()}
     assert len(found & true) >= 0.92 * len(true)
+
+
+def test_line_dedup_of_very_long_texts_and_repeated_ids(spark):
+    """Half of 50,000 lines go; with three documents asked for, rows that repeat an id count once."""
+    first = [f"line number {k} of the text" for k in range(50_000)]
+    second = [line if k % 2 else f"only here, line {k}" for k, line in enumerate(first)]
+    docs = spark.createDataFrame([(1, "\n".join(first), "a"), (2, "\n".join(second), "b")], "doc_id long, text string, lines string")
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert (rows[1].n_dropped, rows[2].n_lines, rows[2].n_dropped, rows[2].lines) == (0, 50_000, 25_000, "b")
+    assert rows[2].text == "\n".join(second[::2])
+    few = spark.createDataFrame([(1, first[0]), (1, first[0]), (2, first[0])], "doc_id long, text string")
+    assert {r.n_dropped for r in line_dedup.dedup_lines(few, min_docs=3).collect()} == {0}
+
+
+def test_leaks_in_one_very_long_text(spark):
+    items = [(k, prose(30)) for k in range(20)] + [(90, None), (None, prose(30)), (91, "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    text = " ".join([prose(60_000), items[3][1], prose(60_000), items[7][1], items[7][1], prose(10)])
+    docs = spark.createDataFrame([(1, text), (1, text), (2, None), (3, ""), (None, items[5][1])], "doc_id long, text string")
+    found = docs.select("doc_id", F.inline(decontamination.leaks(F.col("text"), benchmark))).collect()
+    assert sorted((r.doc_id or 0, r.item_id, r.first_word) for r in found) == [(0, 5, 0)] + [(1, 3, 60_000)] * 2 + [(1, 7, 120_030)] * 2
+    assert docs.select(F.size(decontamination.leaks(F.col("text"), benchmark.where("false"))).alias("n")).agg(F.sum("n")).first()[0] == 0
+
+
+def test_every_near_fingerprint_is_found_through_the_blocks():
+    draw = np.random.default_rng(1)
+    index = decontamination.Benchmark(tuple((k, prose(12)) for k in range(40)), 5)
+    for fingerprint in index.prints.tolist():
+        for flips in (0, 5, decontamination.RADIUS):
+            own = fingerprint
+            for bit in draw.choice(64, flips, replace=False).tolist():
+                own ^= 1 << bit
+            wanted = [k for k, p in enumerate(index.prints.tolist()) if (p ^ own).bit_count() <= decontamination.RADIUS]
+            assert index.near(own).tolist() == wanted
+
+
+def test_pipeline_stages_take_effect(spark, tmp_path, monkeypatch):
+    """Each stage rejects or cuts its own case and leaves clean documents alone."""
+    shared, item, clean = "this line stands in two documents", prose(40), {k: prose(80) for k in range(10, 40)}
+    rows = [(k, text, "en", "web", len(text)) for k, text in clean.items()]
+    rows += [(1, "1234 5678", "en", "web", 9), (2, f"{shared}\n{prose(50)}", None, "web", 1), (3, f"{shared}\n{prose(50)}", "en", "web", 1),
+             (50, clean[10] + " more", "en", "web", 1), (60, prose(20) + " " + item + " " + prose(20), "en", "web", 1), (None, prose(30), "en", None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), name.replace(" ", "-"))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        kept[name] = {r.doc_id: r for r in docs.collect()}
+    everyone = {r[0] for r in rows}
+    assert set(kept["language"]) == everyone - {1} and kept["language"][2].lang == "en"
+    assert shared in kept["repeated lines"][2].text and shared not in kept["repeated lines"][3].text
+    assert set(kept["near copies"]) == everyone - {1, 50}
+    assert set(kept["benchmark leaks"]) == everyone - {1, 50, 60}
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in encoded.collect()} == everyone - {1, 50, 60}

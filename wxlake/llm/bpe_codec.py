@@ -19,7 +19,7 @@ import math
 import os
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property
 
 import pyarrow as pa
 import regex
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wxlake.llm.byte_bpe import byte_of_char
-from wxlake.llm.columns import free_names, read_table, read_text
+from wxlake.llm.columns import free_names, held, read_table, read_text
 
 #: Split pattern of vocabularies of this family, for normalised text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
@@ -37,7 +37,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 UNCOMMON = re.compile("[^\0-\u052f\u2010-\u203a\u20ac]")
 WORD_END = "</w>"
 #: Encoded words that one worker remembers; it forgets them all when full.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Characters of texts that are split into words and encoded at once.
+PART = 1_000_000
 
 
 class WordEncoder:
@@ -90,7 +92,7 @@ class WordEncoder:
                 i -= 1
             else:
                 j -= 1
-        if len(self.apart) > 1_000_000:
+        if len(self.apart) > REMEMBERED:
             self.apart.clear()
         self.apart[left, right] = result
         return result
@@ -137,10 +139,15 @@ class TextEncoder:
         self.special = {text: [i] for text, i in added.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.words = regex.compile(PATTERN).findall
-        self.library = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         self.char_of_byte = {b: c for c, b in byte_of_char().items()}
         self.known: dict[str, list[int]] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's own splitter, made only where a text needs it."""
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def stand_ins(self, word: str) -> str:
         return "".join(map(self.char_of_byte.__getitem__, word.encode("utf-8", "surrogatepass")))
 
@@ -177,23 +184,17 @@ class TextEncoder:
         return result
 
 
-@lru_cache(maxsize=1)
-def _text_encoder(tokenizer_json: str) -> TextEncoder:
-    """This worker's encoder, kept between tasks."""
-    return TextEncoder(tokenizer_json)
-
-
 def encoded(text: F.Column, tokenizer_path: str) -> F.Column:
     """Token ids of each text as an array; null and empty texts have none."""
     tokenizer_json = read_text(tokenizer_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, parts = _text_encoder(tokenizer_json), []
+        encoder, parts = held(TextEncoder, tokenizer_json), []
         part, size = [], 0
         for text in texts:
             part.append(text.as_py() or "")
             size += len(part[-1])
-            if size > 4_000_000:
+            if size > PART:
                 parts.append(pa.array(encoder.encode(part), pa.list_(pa.int32())))
                 part, size = [], 0
         parts.append(pa.array(encoder.encode(part), pa.list_(pa.int32())))

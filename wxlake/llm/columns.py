@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +48,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: What this worker keeps between tasks: what made the objects, and the objects by what they were made of.
+_held: tuple[Callable | None, dict] = (None, {})
+
+
+def held(make: Callable, *of: Any) -> Any:
+    """``make(*of)``, kept by a worker for its next tasks until it needs large objects of another kind.
+
+    Called once a batch, it also gives back what Arrow's pool keeps of batches that are finished.
+    """
+    global _held
+    pa.default_memory_pool().release_unused()
+    if _held[0] is not make or (of not in _held[1] and len(_held[1]) == 4):
+        _held = (make, {})
+    if of not in _held[1]:
+        _held[1][of] = make(*of)
+    return _held[1][of]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import in_training_part, read_table
+from wxlake.llm.columns import held, in_training_part, read_table
 from wxlake.llm.words import slices
 
 DIMENSIONS = 1024
@@ -39,7 +39,6 @@ def letter_places() -> np.ndarray:
     return places
 
 
-@lru_cache(maxsize=1)
 def run_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random vectors of the letters at the first, second and third place of a run."""
     letters = np.random.default_rng(20240229).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
@@ -63,7 +62,7 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     kinds = np.flatnonzero(seen)
     index = np.zeros(LETTERS ** 3, np.int32)
     index[kinds] = np.arange(len(kinds))
-    first, second, third = run_vectors()
+    first, second, third = held(run_vectors)
     vectors = (first[kinds // LETTERS ** 2] * second[kinds // LETTERS % LETTERS] * third[kinds % LETTERS]).astype(np.float32)
     sums = np.zeros((len(texts), DIMENSIONS), np.float32)
     step = max(1, 2_000_000 // max(1, len(kinds)))

@@ -106,7 +106,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None], most: int = 1 << 18) -> Iterator[list[str]]:
     """The texts in lists of about ``most`` characters, null as empty, so that arrays over them stay small."""
     part, size = [], 0
     for text in texts:
