@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from wxlake.plans import catalog, climate, increments, models, pipelines, quality, refresh, reports, steps
+from wxlake.plans import arrivals, catalog, climate, increments, models, pages, pipelines, quality, records, refresh, reports, steps
 
 CASES = [
     (reports.run_yearly_temperature, reports.YEARLY_TEMPERATURE_SQL),
@@ -68,6 +68,9 @@ CASES = [
     (pipelines.run_export_csv_gzip, pipelines.EXPORT_CSV_GZIP_SQL),
     (pipelines.run_publish_yearly_reports, pipelines.PUBLISH_YEARLY_REPORTS_SQL),
     (refresh.run_full_refresh, refresh.FULL_REFRESH_SQL),
+    (arrivals.run_refresh_changed_reports, arrivals.REFRESH_CHANGED_REPORTS_SQL),
+    (pages.run_numbered_pages, pages.NUMBERED_PAGES_SQL),
+    (records.run_station_records, records.STATION_RECORDS_SQL),
     (steps.run_scan_fixed_width, steps.SCAN_FIXED_WIDTH_SQL),
     (steps.run_country_code, steps.COUNTRY_CODE_SQL),
     (steps.run_filter_element, steps.FILTER_ELEMENT_SQL),

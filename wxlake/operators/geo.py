@@ -24,10 +24,10 @@ KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 
 
 def with_degrees(stations: DataFrame) -> DataFrame:
-    """Add ``lat_deg`` and ``lon_deg`` read from the stored coordinate texts; drop unplaceable rows."""
-    return stations.withColumn("lat_deg", F.col("lat").try_cast("double")).withColumn(
-        "lon_deg", F.col("lon").try_cast("double")
-    ).where(F.col("lat_deg").isNotNull() & F.col("lon_deg").isNotNull())
+    """Add ``lat_deg`` and ``lon_deg`` read from the stored coordinate texts; both are null where they name no place."""
+    lat, lon = F.col("lat").try_cast("double"), F.col("lon").try_cast("double")
+    on_earth = lat.between(-90, 90) & lon.between(-360, 360)
+    return stations.withColumn("lat_deg", F.when(on_earth, lat)).withColumn("lon_deg", F.when(on_earth, lon))
 
 
 def _grid(radius_km: float) -> tuple[float, int]:
@@ -48,6 +48,7 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float) -> DataFra
     Both sides have ``id, lat_deg, lon_deg``. Returns ``id`` (left),
     ``other_id`` (right) and ``distance_km``. Pairs of a point with itself
     are kept when both sides share ids; callers filter them as needed.
+    Points without coordinates are in no pair.
     """
     size, n_lon = _grid(radius_km)
     delta_deg = math.degrees(radius_km / EARTH_RADIUS_KM)
@@ -91,10 +92,13 @@ def nearest_neighbours(points: DataFrame, start_km: float = 50.0) -> DataFrame:
     points still unresolved, so each round touches fewer probes. A point
     whose nearest neighbour lies within the searched radius is exact, since
     every point within that radius was compared. Ties go to the smaller id.
+    Points without coordinates have no neighbour and a null distance.
     Each round's result is checkpointed to cut the lineage.
     """
     shared_root(points.sparkSession)
     radius = start_km
+    placed = F.col("lat_deg").isNotNull() & F.col("lon_deg").isNotNull()
+    points, nowhere = points.where(placed), points.where(~placed)
     pending = points
     found = None
     half_circumference = math.pi * EARTH_RADIUS_KM
@@ -111,7 +115,7 @@ def nearest_neighbours(points: DataFrame, start_km: float = 50.0) -> DataFrame:
         if pending.isEmpty():
             break
         radius *= 2
-    return found
+    return found.unionByName(nowhere.select("id"), allowMissingColumns=True)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

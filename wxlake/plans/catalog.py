@@ -130,14 +130,17 @@ def station_points(stations: DataFrame) -> DataFrame:
 
 
 def nearest_station(stations: DataFrame) -> DataFrame:
-    """Nearest other station and its great-circle distance, for every station."""
+    """Nearest other station and its great-circle distance, for every station; null where coordinates can't be read."""
     return nearest_neighbours(station_points(stations)).select(
         F.col("id").alias("station_id"), "neighbor_id", "distance_km"
     )
 
 
 def neighbor_components(stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
-    """Components of stations linked through neighbours at most ``radius_km`` apart."""
+    """Components of stations linked through neighbours at most ``radius_km`` apart.
+
+    A station whose coordinates can't be read is a component alone.
+    """
     points = station_points(stations)
     edges = pairs_within(points, points, radius_km).where(F.col("id") < F.col("other_id")).select(
         F.col("id").alias("src"), F.col("other_id").alias("dst")
@@ -154,7 +157,10 @@ def _cell(df: DataFrame) -> DataFrame:
 
 
 def grid_cell_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Yearly mean daily temperature, stations and rows per one-degree cell."""
+    """Yearly mean daily temperature, stations and rows per one-degree cell.
+
+    Stations whose coordinates can't be read share a cell of nulls.
+    """
     st = _cell(with_degrees(unique_stations(stations))).select("station_id", "cell_lat", "cell_lon")
     u = usable_readings(readings, ["TAVG"]).join(small_side(st), "station_id")
     return u.groupBy("cell_lat", "cell_lon", F.year("obs_date").alias("year")).agg(
@@ -165,7 +171,10 @@ def grid_cell_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_density(readings: DataFrame, stations: DataFrame, year: int = 2024) -> DataFrame:
-    """Listed stations and stations reporting in ``year``, per one-degree cell."""
+    """Listed stations and stations reporting in ``year``, per one-degree cell.
+
+    Stations whose coordinates can't be read share a cell of nulls.
+    """
     st = _cell(with_degrees(unique_stations(stations))).select("station_id", "cell_lat", "cell_lon")
     reporting = usable_readings(readings).where(F.year("obs_date") == year).select("station_id").distinct()
     flagged = st.join(reporting.withColumn("rep", F.lit(1)), "station_id", "left")

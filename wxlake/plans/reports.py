@@ -180,12 +180,14 @@ def coverage_top(readings: DataFrame, year: int = 2022, top: int = 100) -> DataF
     return _ranked(counts, order, top)
 
 
+#: Columns that order readings totally, up to exact copies.
+PREVIEW_ORDER = ["station_id", "date_str", "element", "published_at", "value", "m_flag", "q_flag", "s_flag", "obs_time", "file_year"]
+
+
 def preview_ordered(readings: DataFrame, rows: int = 100) -> DataFrame:
     """The first ``rows`` readings under a total order, nulls first, ranked from 1."""
-    order_cols = ["station_id", "date_str", "element", "published_at", "value",
-                  "m_flag", "q_flag", "s_flag", "obs_time", "file_year"]
     df = readings.select(*READING_FIELDS)
-    return _ranked(df, [F.asc_nulls_first(c) for c in order_cols], rows).select(
+    return _ranked(df, [F.asc_nulls_first(c) for c in PREVIEW_ORDER], rows).select(
         "rank", *OBSERVATION_FIELDS, "file_year", "published_at"
     )
 
