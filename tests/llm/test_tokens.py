@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wxlake.llm import bpe_codec, token_counts, token_files
 
@@ -39,6 +39,17 @@ def test_counts_match_the_library(docs):
             assert (r.n_tokens, r.over_limit, r.n_bytes) == (n, n > 20, len((TEXTS[r.doc_id] or "").encode()))
 
 
+def test_vocabulary_strings_that_no_merge_reaches_are_no_shortcut(spark, tmp_path):
+    vocabulary = {c: k for k, c in enumerate("abc")} | {"ab": 3, "abc": 4}
+    library = Tokenizer(models.BPE(vocabulary, [("a", "b")]))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert sorted(token_counts.whole_tokens(library.to_str())) == ["a", "ab", "b", "c"]
+    library.save(str(tmp_path / "made_up.json"))
+    docs = spark.createDataFrame([(1, "abc"), (2, "abcab" * 5000)], "doc_id long, text string")
+    rows = token_counts.count_tokens(docs, str(tmp_path / "made_up.json")).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {1: 2, 2: 15000}
+
+
 def test_codec_matches_the_library(docs):
     library = Tokenizer.from_file(path("word_bpe_49k.json"))
     rows = bpe_codec.encode_and_decode(docs, path("word_bpe_49k.json")).where("doc_id IS NOT NULL").collect()

@@ -20,14 +20,19 @@ def byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def vocabulary_bytes(tokenizer_json: str) -> dict[bytes, int]:
+    """The bytes that each vocabulary string stands for, with its id; without special strings."""
+    spec = json.loads(tokenizer_json)
+    of_char = byte_of_char()
+    special = {t["content"] for t in spec["added_tokens"]}
+    return {bytes(of_char[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+
+
 @lru_cache(maxsize=2)
 def load_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     """An encoder for the vocabulary; its merge order is the order of its ids."""
-    spec = json.loads(tokenizer_json)
-    of_char = byte_of_char()
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(of_char[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=vocabulary_bytes(tokenizer_json), special_tokens=special)
 
 
 def special_splitter(tokenizer_json: str) -> regex.Pattern | None:

@@ -1,7 +1,9 @@
 """Token counts by the whole-token shortcut.
 
 Most words of a text are vocabulary entries that encode alone as one token.
-Which entries do so is proved once, before the scan, by encoding each of them.
+Which entries do so is proved once, before the scan: the tokenizers library
+merges each of them from its characters, and an entry that its merges don't
+reach is no shortcut.
 A scan then splits a text into words and looks them up; merges run only for
 words outside the proved set, once per distinct word that a worker meets.
 The job has no shuffle: each text is counted where it is read.
@@ -15,26 +17,32 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from wxlake.llm.byte_bpe import PATTERN, load_encoding, special_splitter
+from wxlake.llm.byte_bpe import PATTERN, special_splitter, vocabulary_bytes
 from wxlake.llm.columns import read_table, read_text
 
 #: Counts of merged words that one worker remembers; it forgets them all when full.
 REMEMBERED = 400_000
 
 
+def _library(tokenizer_json: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def whole_tokens(tokenizer_json: str) -> list[str]:
     """Vocabulary strings that, standing alone as a word, encode as exactly one token."""
-    encoding = load_encoding(tokenizer_json)
-    proved = []
-    for token in encoding.token_byte_values():
+    words = []
+    for token in vocabulary_bytes(tokenizer_json):
         try:
-            word = token.decode("utf-8")
+            words.append(token.decode("utf-8"))
         except UnicodeDecodeError:
             continue  # half a character never stands alone as a word
-        if len(encoding.encode_ordinary(word)) == 1:
-            proved.append(word)
-    return proved
+    encoded = _library(tokenizer_json).encode_batch(words, add_special_tokens=False)
+    return [word for word, tokens in zip(words, encoded) if len(tokens.ids) == 1]
 
 
 class WordCounts(dict):
@@ -43,12 +51,12 @@ class WordCounts(dict):
     def __init__(self, tokenizer_json: str, whole: list[str]):
         super().__init__(dict.fromkeys(whole, 1))
         self.whole = whole
-        self.encode = load_encoding(tokenizer_json).encode_ordinary
+        self.encode = _library(tokenizer_json).encode
         self.special = special_splitter(tokenizer_json)
         self.words = regex.compile(PATTERN).findall
 
     def __missing__(self, word: str) -> int:
-        n = len(self.encode(word))
+        n = len(self.encode(word, add_special_tokens=False).ids)
         if len(self) > len(self.whole) + REMEMBERED:
             self.clear()
             self.update(dict.fromkeys(self.whole, 1))
