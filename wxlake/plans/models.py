@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.columns import day_index, tenths
 from wxlake.operators.readings import daily_values, daily_wide, with_obs_date
-from wxlake.operators.skew import expand_copies, salted_join, with_copies
+from wxlake.operators.skew import expand_copies, key_spreads, spread_join, with_copies
 from wxlake.operators.stations import small_side
 from wxlake.plans.sql_fragments import DAILY_CTE
 from wxlake.sources.lake import read_table
@@ -144,13 +144,13 @@ def qc_features(rows: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
     """Distinct reading rows (with ``_copies``) and the numeric model features.
 
     Copies are collapsed first and the per-station encodings are joined with
-    salted joins, so neither a busy station nor a pile of copies lands in one
-    task. Groups unseen in training get the prior rate.
+    frequent keys spread, so neither a busy station nor a pile of copies lands in
+    one task. Groups unseen in training get the prior rate.
     """
     distinct = with_copies(rows.select(*QC_INPUT))
     j = distinct.join(small_side(enc["element_source"]), ["element", "source_key"], "left")
-    j = salted_join(j, enc["station_element"], ["station_id", "element"], how="left")
-    j = salted_join(j, enc["moments"], ["station_id", "element", "month"], how="left")
+    for encoding, keys in (("station_element", ["station_id", "element"]), ("moments", ["station_id", "element", "month"])):
+        j = spread_join(j, enc[encoding], keys, key_spreads(rows, keys), how="left")
     z = F.when(F.col("sd") > 0, F.abs(F.col("value") - F.col("mu")) / F.col("sd")).otherwise(0.0)
     return j.select(
         *QC_INPUT, "_copies",

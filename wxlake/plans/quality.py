@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.columns import country_code, hours_since_midnight, obs_date
 from wxlake.operators.readings import usable_readings, with_obs_date
-from wxlake.operators.skew import expand_copies, salted_join, with_copies
+from wxlake.operators.skew import expand_copies, key_spreads, spread_join, with_copies
 from wxlake.operators.stations import small_side, unique_stations
 from wxlake.operators.versions import count_copies, latest_versions
 from wxlake.plans.sql_fragments import DATE_EXPR, USABLE_CTE
@@ -142,9 +142,9 @@ def outlier_readings(readings: DataFrame, z_limit: float = 5.0,
     stats = u.groupBy(*keys).agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"))
     stats = stats.where(F.col("stddev") > 0)
     # The statistics grow with the catalog, so they are not broadcast; copies are
-    # collapsed and the join is salted so one busy station-month cannot fill one task.
+    # collapsed and frequent keys spread, so one busy station-month cannot fill one task.
     rows = with_copies(u.select(*keys, "date_str", "value", "published_at"))
-    joined = salted_join(rows, stats, keys)
+    joined = spread_join(rows, stats, keys, key_spreads(u, keys))
     z = (F.col("value") - F.col("mean")) / F.col("stddev")
     outliers = joined.where(F.abs(F.col("value") - F.col("mean")) > z_limit * F.col("stddev")).select(
         "station_id", "date_str", "element", "value", "published_at", "mean", "stddev", z.alias("z"), "_copies"
