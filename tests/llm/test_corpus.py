@@ -139,6 +139,18 @@ def test_personal_data_by_form_and_context(spark):
     assert not found[unseen + 1].spans and not found[unseen + 2].spans
 
 
+def test_secrets_are_found_by_what_introduces_them(spark):
+    # Made-up access keys.
+    keys = ["".join(DRAW.choice("0123456789abcdef") for _ in range(31)) + "7a" for _ in range(12)]
+    texts = [f'set token = "{key}" and go' for key in keys] + [f"see {keys[0]} there", "the token = 5 holds", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs.union(docs)).collect()}
+    for k in range(len(texts)):
+        expected = [(personal_data.SECRET, 13, 46)] if k < len(keys) else []
+        assert [tuple(s) for s in found[k].spans] == expected and not found[k].by_form
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
 def test_personal_data_written_with_blanks_is_learnt_from_and_found(spark):
     # Made-up numbers and addresses.
     texts = [f"Phone: +1 (614) 555-80{k} is new" for k in range(10, 22)]

@@ -7,6 +7,7 @@ no form, blanks between groups of digits included) share those patterns. Pattern
 turns: a pattern is as good as the share of known personal data among what it
 introduces, an unknown identifier as likely as its patterns are good. Patterns
 that end up confident and well supported then mark the identifiers behind them.
+Secrets such as access keys are found by their contexts only.
 
 Texts are read once; all later steps work on the small table of spans.
 """
@@ -30,6 +31,9 @@ FORMS = {
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 KINDS = list(FORMS)
+#: A kind of its own for passwords and access keys, which have no form that would prove them: long runs of letters and
+#: digits are its seeds, and they count only behind words that introduce such runs again and again.
+SECRET, SECRET_FORM = len(KINDS), r"^(?=.*[A-Za-z])[A-Za-z0-9]{20,}\z"
 #: A run of identifier characters with a digit, and groups of digits behind it after a single blank or bracket.
 IDENTIFIER = (r"(?<![A-Za-z0-9@._%+-])(?:\((?=[0-9]++\)\x20?[0-9]))?+[A-Za-z@._%+-]*+[0-9](?:[@._%+-]*+[A-Za-z0-9]++)*+"
               r"(?:\)?\x20?\(?[0-9]++(?:[.-][0-9]++)*+(?![A-Za-z0-9@_%+]))*+")
@@ -169,7 +173,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, confidence: float = 0.8
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id column, ``by_form`` and ``spans``.
 
-    Both are arrays of ``kind`` (its place in `KINDS`), ``start`` and ``end`` in
+    Both are arrays of ``kind`` (its place in `KINDS`, or `SECRET`), ``start`` and ``end`` in
     code points, end exclusive, by start, then kind. ``spans`` adds to
     ``by_form`` what the patterns found. Null and empty texts have none.
     Rows with equal or null ids are kept apart.
@@ -182,8 +186,10 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, confidence: float = 0.8
         F.monotonically_increasing_id().alias("row"), "id", "by_form",
         F.when(may_have, identifiers(text, F.col("by_form"))).alias("identifiers")), "spans")
     seen = found.select("row", F.inline("identifiers")).where("pattern != ''")
-    patterns = confident_patterns(seen, rounds, confidence, support)
-    unknown = seen.where(F.col("kind").isNull() & (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 6)).drop("kind")
+    secret = F.col("value").rlike(SECRET_FORM)
+    seeds = seen.withColumn("kind", F.coalesce("kind", F.when(secret, SECRET)))
+    patterns = confident_patterns(seeds, rounds, confidence, support)
+    unknown = seen.where(F.col("kind").isNull() & (secret | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 6))).drop("kind")
     best = unknown.join(patterns, "pattern").groupBy("row", "start", "end").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
     added = best.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     return found.join(added, "row", "left").select(
@@ -196,7 +202,7 @@ def _count_of(kind: str) -> Column:
 
 
 def _listed(spans: str) -> Column:
-    names = F.array(*map(F.lit, KINDS))
+    names = F.array(*map(F.lit, [*KINDS, "secret"]))
     return F.array_join(F.transform(F.col(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
