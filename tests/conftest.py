@@ -59,7 +59,7 @@ def odd_dir() -> str:
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ["readings", "reading_lines", "stations", "station_lines", "documents"]:
+    for t in ["readings", "reading_lines", "stations", "station_lines", "documents", "network_months", "network_stations"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
 

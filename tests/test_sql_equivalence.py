@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from wxlake.plans import arrivals, catalog, climate, increments, models, pages, pipelines, quality, records, refresh, reports, steps
+from wxlake.plans import arrivals, catalog, climate, increments, models, pages, pipelines, quality, rainfall, records, refresh, reports, steps
 
 CASES = [
     (reports.run_yearly_temperature, reports.YEARLY_TEMPERATURE_SQL),
@@ -71,6 +71,7 @@ CASES = [
     (arrivals.run_refresh_changed_reports, arrivals.REFRESH_CHANGED_REPORTS_SQL),
     (pages.run_numbered_pages, pages.NUMBERED_PAGES_SQL),
     (records.run_station_records, records.STATION_RECORDS_SQL),
+    (rainfall.run_rainfall_return_levels, rainfall.RETURN_LEVELS_SQL),
     (steps.run_scan_fixed_width, steps.SCAN_FIXED_WIDTH_SQL),
     (steps.run_country_code, steps.COUNTRY_CODE_SQL),
     (steps.run_filter_element, steps.FILTER_ELEMENT_SQL),
