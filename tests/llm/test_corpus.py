@@ -238,6 +238,25 @@ def test_nearest_vectors_read_more_lists_where_neighbours_lie_in_many(spark, mon
     assert len(found & true) >= 0.92 * len(true)
 
 
+def test_nearest_vectors_of_several_lengths(spark):
+    vectors = [(k, [1.0 + k, 2.0, 0.5][:1 + k % 3]) for k in range(30)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.nearest(table, table, k=3).collect()}
+    data = np.array([v + [0.0] * (3 - len(v)) for _, v in vectors])
+    assert len(found) == 90
+    for query in range(30):
+        away = np.sqrt(((data - data[query]) ** 2).sum(axis=1))
+        best = [k for k in np.argsort(away, kind="stable").tolist() if k != query][:3]
+        assert [found[query, n + 1] for n in range(3)] == [(k, pytest.approx(away[k])) for k in best]
+
+
+def test_walks_leave_groups_of_centroids_far_from_others():
+    draw = np.random.default_rng(7)
+    centroids = (draw.normal(size=(60, 1, 16)) * 50 + draw.normal(size=(60, 40, 16))).reshape(-1, 16)
+    lists = vector_search.Lists(centroids, vector_search.links(centroids))
+    assert all(at in lists.walk(centroids[at] + 0.01, 40) for at in range(len(centroids)))
+
+
 def test_line_dedup_of_very_long_texts_and_repeated_ids(spark):
     """Half of 50,000 lines go; with three documents asked for, rows that repeat an id count once."""
     first = [f"line number {k} of the text" for k in range(50_000)]

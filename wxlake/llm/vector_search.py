@@ -40,12 +40,33 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] - 2 * (a @ b.T) + (b * b).sum(axis=1), 0)
 
 
+def links(centroids: np.ndarray, nearest: int = 24) -> list[np.ndarray]:
+    """For each centroid its nearest others, and one in every direction however far away.
+
+    A centroid gets a link unless it is nearer to one linked before. These
+    links join all centroids, so that a walk also leaves a group of centroids
+    that are one another's nearest.
+    """
+    between = distances(centroids, centroids)
+    np.fill_diagonal(between, 0)
+    found = []
+    for at, away in enumerate(between):
+        order = np.argsort(away, kind="stable")
+        left = order[order != at]
+        linked = [left[:nearest]]
+        while len(left):
+            linked.append(left[:1])
+            left = left[1:][between[left[0], left[1:]] >= away[left[1:]]]
+        found.append(np.unique(np.concatenate(linked)))
+    return found
+
+
 @dataclass
 class Lists:
-    """Centroids of the posting lists, and for each its nearest other centroids."""
+    """Centroids of the posting lists, and for each the others that it is linked to."""
 
     centroids: np.ndarray
-    neighbours: np.ndarray
+    neighbours: list[np.ndarray]
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, rounds: int = 8) -> Lists:
@@ -62,9 +83,7 @@ class Lists:
             centroids = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centroids)
             spread = distances(sample[:1000], centroids).min(axis=1).mean()
             charge += 0.05 * spread * (held / held.mean() - 1)
-        between = distances(centroids, centroids)
-        np.fill_diagonal(between, np.inf)
-        return cls(centroids, np.argsort(between, axis=1, kind="stable")[:, :min(24, lists - 1)])
+        return cls(centroids, links(centroids))
 
     def file(self, vectors: np.ndarray, ratio: float = 1.1, copies: int = 4) -> list[np.ndarray]:
         """The lists of each vector: the nearest, and others up to ``ratio`` times as far away."""
@@ -106,15 +125,17 @@ class Lists:
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id, vector`` of the rows that take part, with double components.
 
-    Left out are rows without an id, vectors that are null, zero or hold a
-    null or non-finite component, and those not of the commonest length.
+    Left out are rows without an id, and vectors that are null, zero or hold a
+    null or non-finite component. Shorter vectors are filled up with zeros.
     """
     v = F.col("vector")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")) \
         .where(F.col("id").isNotNull() & F.exists(v, lambda x: x != 0)
                & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (sizes.n if sizes else 0))
+    least, most = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if least == most:
+        return rows
+    return rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(most) - F.size("vector"))))
 
 
 def _array(column: pa.Array | pd.Series) -> np.ndarray:
