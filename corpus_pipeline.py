@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.llm import bpe_codec, decontamination, language_id, line_dedup, similarity_join
-from wxlake.llm.columns import free_names, read_table, stored
+from wxlake.llm.columns import free_names, read_table
+from wxlake.workspace import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

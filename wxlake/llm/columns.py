@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -10,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.workspace import shared_root
-
 
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
     """The wanted names, lengthened by underscores until none is a column of ``df``."""
@@ -40,16 +37,6 @@ def in_training_part(id_column: str, folds: int = 5) -> F.Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds != 0
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under the shared checkpoint folder and read again.
-
-    Later steps then neither repeat its work nor depend on the executors that did it.
-    """
-    path = f"{shared_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: What this worker keeps between tasks: what made the objects, and the objects by what they were made of.
 _held: tuple[Callable | None, dict] = (None, {})
 

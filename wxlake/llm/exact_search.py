@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import read_table, stored
+from wxlake.llm.columns import read_table
 from wxlake.llm.integer_vectors import best, first_copies, matrix, read, whole_numbers
+from wxlake.workspace import stored
 
 #: Vectors of a block, and queries that meet it at once.
 BLOCK, QUERIES = 4096, 512

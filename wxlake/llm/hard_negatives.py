@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import stored
 from wxlake.llm.integer_vectors import best, first_copies, matrix, read, whole_numbers
+from wxlake.workspace import stored
 
 #: Vectors of a block, anchors that travel together, and blocks whose ranges do.
 BLOCK, ANCHORS, RANGES = 2048, 256, 1024

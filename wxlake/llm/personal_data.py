@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import read_table, stored
+from wxlake.llm.columns import read_table
+from wxlake.workspace import stored
 
 #: Kinds in order, each with a character that its texts must hold and its pattern. The patterns never give
 #: characters back and start at the start of a run only, so that long runs take linear time; they match the same

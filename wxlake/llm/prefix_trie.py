@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import stored
 from wxlake.operators.numbering import range_starts, store_in_order, with_row_numbers
-from wxlake.workspace import shared_root
+from wxlake.workspace import shared_root, stored
 
 #: Number of characters that marks the end of a conversation, a turn of its own below the last one.
 END = -1

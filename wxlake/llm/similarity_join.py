@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import read_table, stored
+from wxlake.llm.columns import read_table
 from wxlake.llm.words import mix, shingle_hashes, slices, split_words
 from wxlake.operators.geo import connected_components
+from wxlake.workspace import stored
 
 TREES = 32
 #: The longest band.

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxlake.llm.columns import read_table, stored
+from wxlake.llm.columns import read_table
+from wxlake.workspace import stored
 
 #: Vectors that centroids are fitted on at most, and lists at most: their centroids go to every task.
 SAMPLE = 50_000
