@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from wxlake.operators import geo
 from wxlake.plans import catalog
 from wxlake.schemas import STATION_FIELDS
 
@@ -34,3 +35,14 @@ def test_cells_count_stations_without_a_place(spark, stations):
     assert density == {(10, 20): (2, 1), (None, None): (3, 1)}
     means = {r.cell_lat: r.mean_tavg_c for r in catalog.grid_cell_means(readings, stations).collect()}
     assert means == {10: 1.0, None: 3.0}
+
+
+def test_long_chains_are_joined_in_few_rounds(spark, monkeypatch):
+    # A chain that falls from its second vertex to its last: the smallest id stands at one end, the next one at the other.
+    chain, rounds, store = [0, *range(59, 0, -1)], [], geo.stored
+    monkeypatch.setattr(geo, "stored", lambda df, name: rounds.append(name) or store(df, name))
+    vertices = spark.createDataFrame([(v,) for v in [*chain, 60]], "id long")
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    found = {r.id: r.label for r in geo.connected_components(vertices, edges).collect()}
+    assert found == dict.fromkeys(range(60), 0) | {60: 60}
+    assert len(rounds) <= 12

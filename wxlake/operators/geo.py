@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions.columns import haversine_km
 from wxlake.schemas import EARTH_RADIUS_KM
-from wxlake.workspace import shared_root
+from wxlake.workspace import shared_root, stored
 
 KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 
@@ -122,27 +122,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst`` (either direction).
-    Min-label propagation with pointer jumping: each round takes the smallest
-    label among a vertex and its neighbours, then replaces every label by
-    the label of that label. Rounds stop when no label changes; each round
-    is checkpointed to the shared checkpoint folder.
+    Each round ties the neighbours of a vertex to the smallest one among them,
+    first the larger neighbours and then the smaller ones. Edges never grow in
+    number, and soon every component is a star around its smallest vertex,
+    however long its chains were. Each round is stored in the shared
+    checkpoint folder.
     """
-    shared_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    ends = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    ties = stored(ends.distinct(), "ties")
     while True:
-        spread = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        merged = spread.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = merged.alias("m").join(merged.alias("p"), F.col("m.label") == F.col("p.id"), "left").select(
-            F.col("m.id").alias("id"),
-            F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"),
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
+        seen = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+        both = ties.select(seen.alias("e")).select("e.src", "e.dst")
+        smallest = both.groupBy("src").agg(F.least(F.min("dst"), "src").alias("low"))
+        up = both.where("dst > src").join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        lowest = up.groupBy("src").agg(F.min("dst").alias("low"))
+        down = up.join(lowest, "src").select(F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("low").alias("dst"))
+        ties = stored(down.unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct(), "ties")
+        # In a star no vertex has two ties, or one to a smaller and one to a larger vertex.
+        used = ties.select(F.col("src").alias("id"), F.lit(1).alias("tied"), F.lit(0).alias("holds")).unionByName(
+            ties.select(F.col("dst").alias("id"), F.lit(0).alias("tied"), F.lit(1).alias("holds")))
+        if used.groupBy("id").agg(F.sum("tied").alias("tied"), F.max("holds").alias("holds")).where("tied > 1 OR tied = 1 AND holds = 1").isEmpty():
             break
-    return labels
+    return vertices.select("id").distinct().join(ties.withColumnsRenamed({"src": "id", "dst": "label"}), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label"))

@@ -27,7 +27,7 @@ from wxlake.schemas import STATION_FIELDS
 from wxlake.sinks.versions import replace_table
 from wxlake.sources.lake import read_table
 from wxlake.sources.stations import parse_station_lines
-from wxlake.workspace import new_workspace
+from wxlake.workspace import new_workspace, stored
 
 COMPARED_FIELDS = [f for f in STATION_FIELDS if f != "station_id"]
 
@@ -145,7 +145,8 @@ def neighbor_components(stations: DataFrame, radius_km: float = 25.0) -> DataFra
     edges = pairs_within(points, points, radius_km).where(F.col("id") < F.col("other_id")).select(
         F.col("id").alias("src"), F.col("other_id").alias("dst")
     )
-    labels = connected_components(points.select("id"), edges)
+    # The search for pairs is done once, not in every round.
+    labels = connected_components(points.select("id"), stored(edges, "near-stations"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("station_id"), F.col("label").alias("component_id"), "component_size"
