@@ -70,6 +70,22 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert similarity_join.near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_one_group_share_their_ties(spark, monkeypatch):
+    # Made-up texts: 150 copies of one text, each with another word at another place.
+    words, sizes, store = prose(400).split(), {}, similarity_join.stored
+    rows = [(k, " ".join([*words[:2 * k], f"changed{k}", *words[2 * k + 1:]])) for k in range(150)]
+
+    def counted(df, name):
+        kept = store(df, name)
+        sizes[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(similarity_join, "stored", counted)
+    found = similarity_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in found} == {(0, 149)}
+    assert sizes["candidates"] <= 2 * len(rows)
+
+
 def test_repeated_lines_match_sql(spark):
     rows = [(3, "A shared line here\nown one\n\tA SHARED line here "), (1, "a shared LINE here\nshort\nÉtude longue ici"),
             (2, "short\nétude longue ici\nlast shared words"), (4, "last shared words"), (5, ""), (6, None), (7, "\n\n")]

@@ -142,8 +142,10 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
 
     members = classes.select("copy", F.explode("nodes").alias("node"))
     hubs = members.groupBy("node").agg(F.min("copy").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    edges = stored(members.join(hubs, "node").where("copy != hub").select(F.col("copy").alias("src"), F.col("hub").alias("dst"))
-                   .distinct(), "candidates")
+    # One tie from a class to its smallest hub, and one from that to each other hub: the same groups as with all
+    # ties from classes to hubs, but classes that share their hubs share these ties too.
+    near = members.join(hubs, "node").groupBy("copy").agg(F.collect_set("hub").alias("hubs")).select("copy", "hubs", F.array_min("hubs").alias("dst"))
+    edges = stored(near.select(F.explode(F.array_union("hubs", F.array("copy"))).alias("src"), "dst").where("src != dst").distinct(), "candidates")
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     groups = connected_components(ends, edges).withColumnsRenamed({"id": "copy", "label": "group"})
 
