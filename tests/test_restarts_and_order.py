@@ -52,6 +52,16 @@ def test_merge_stopped_before_its_record_changes_nothing(spark, monkeypatch):
         assert {r.station_id: r.value for r in read_keyed(spark, table).collect()} == {"VM000000001": 3, "VM000000002": 2}
 
 
+def test_merges_do_not_write_all_stored_rows_anew(spark):
+    table = new_workspace(spark).path("keyed")
+    for n in range(1, 10):
+        rows = [reading(f"VM{n:09}", "20220101", n, datetime.datetime(2022, 1, n)), reading("VM000000000", "20220101", n, datetime.datetime(2022, 1, n))]
+        merge_batch(spark, table, spark.createDataFrame(rows, reading_schema()))
+    assert {r.station_id: r.value for r in read_keyed(spark, table).collect()} == {f"VM{n:09}": n or 9 for n in range(10)}
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{table}/rows").count()
+    assert written <= 2 * 18
+
+
 def test_load_stopped_between_file_years_repeats_and_skips_nothing(spark, tmp_path):
     lake, state = str(tmp_path / "lake"), str(tmp_path / "state")
     at = datetime.datetime(2022, 1, 5)

@@ -7,14 +7,13 @@
   to it, and never skips rows.
 * ``upsert_batches``: merge publication batches into a table keyed by
   (station_id, date_str, element) that keeps the latest version of every
-  key. A batch writes the observation months that it touches anew, beside the
-  old ones, and a record written last puts them in place, so a stop at any
-  moment loses nothing. Merging a batch again changes nothing.
+  key. A batch is stored as a run of its own, every eighth one together with
+  the runs before it, and a record written last puts a run in place, so a stop
+  at any moment loses nothing. Merging a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-import calendar
 import datetime
 import uuid
 from collections.abc import Callable
@@ -88,71 +87,87 @@ def read_increments(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.schema(schema).parquet(lake).select(*READING_FIELDS)
 
 
-MERGES = "step long, label string, date_month string, folder string"
+RUNS = "first long, step long, label string, folder string"
+#: Runs of about one size that are merged into one.
+FAN_IN = 8
 
 
-def _merges(spark: SparkSession, table_path: str) -> list[Row]:
-    """What each merge has put in place: a row for every observation month that it rewrote."""
-    log = read_if_written(spark, f"{table_path}/merges", MERGES)
+def _runs(spark: SparkSession, table_path: str) -> list[Row]:
+    """All runs ever written, one for each merge: ``folder`` has what the merges ``first`` to ``step`` brought."""
+    log = read_if_written(spark, f"{table_path}/runs", RUNS)
     return sorted(log.collect(), key=lambda r: r.step) if log else []
 
 
-def _read_months(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The rows of observation months, given each month's current folder."""
-    paths = [f"{folder}/date_month={month}" for month, folder in folders.items()]
-    return spark.read.schema(reading_schema()).parquet(*paths) if paths else spark.createDataFrame([], reading_schema())
+def _current(runs: list[Row]) -> list[Row]:
+    """The runs that no later one has taken in."""
+    kept: list[Row] = []
+    for run in runs:
+        kept = [r for r in kept if r.first < run.first] + [run]
+    return kept
 
 
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, label: str = "") -> None:
     """Merge one batch into the keyed table, keeping the preferred version of each key.
 
-    A merge reads the stored rows of the observation months that the batch
-    touches, writes those months anew into a folder of its own, and then
-    records them under ``merges`` in a single file. That file is the switch:
-    a merge stopped before it has changed nothing, and no stored file is ever
-    overwritten. One merge runs at a time. Rows without a whole key are left out.
+    The batch becomes a run. Every eighth merge takes in the seven runs before
+    it, every 64th the larger runs that came of these, and so on. So a row is
+    written anew once for every eightfold growth in merges, however many old
+    observations each batch corrects, and few runs are left for readers to merge.
+
+    A run is recorded in a single file once it is written. That file is the
+    switch: a merge stopped before it has changed nothing, and no stored file is
+    ever overwritten. One merge runs at a time. Rows without a whole key are left out.
     """
-    keyed = batch.select(*READING_FIELDS).dropna(subset=VERSION_KEY)
-    month = F.when(F.col("date_str").rlike("^[0-9]{6}"), F.substring("date_str", 1, 6)).otherwise("other")
-    touched = [r.m for r in keyed.select(month.alias("m")).distinct().collect()]
-    merges = _merges(spark, table_path)
-    current = {r.date_month: r.folder for r in merges if r.date_month in touched}
-    merged = latest_versions(_read_months(spark, current).unionByName(keyed), with_count=False)
+    runs = _runs(spark, table_path)
+    step = runs[-1].step + 1 if runs else 1
+    span = 1
+    while step % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    first = step - span + 1
+    rows = batch.select(*READING_FIELDS)
+    taken = [r.folder for r in _current(runs) if r.first >= first]
+    if taken:
+        rows = rows.unionByName(spark.read.schema(reading_schema()).parquet(*taken))
     folder = f"{table_path}/rows/{uuid.uuid4().hex}"
-    merged.withColumn("date_month", month).hint("rebalance", "date_month").write.partitionBy("date_month").parquet(folder)
-    step = merges[-1].step + 1 if merges else 1
-    # A batch without keyed rows is recorded too, under no month.
-    months = pa.array(touched or [None], pa.string())
-    record = pa.table({"step": [step] * len(months), "label": [label] * len(months), "date_month": months,
-                       "folder": [folder] * len(months)})
-    spark.createDataFrame(record).coalesce(1).write.mode("append").parquet(f"{table_path}/merges")
+    latest_versions(rows, with_count=False).write.parquet(folder)
+    record = pa.table({"first": [first], "step": [step], "label": [label], "folder": [folder]})
+    spark.createDataFrame(record).coalesce(1).write.mode("append").parquet(f"{table_path}/runs")
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed table as the last complete merge left it, with the ten reading columns."""
-    return _read_months(spark, {r.date_month: r.folder for r in _merges(spark, table_path) if r.date_month})
+    folders = [r.folder for r in _current(_runs(spark, table_path))]
+    if not folders:
+        return spark.createDataFrame([], reading_schema())
+    rows = spark.read.schema(reading_schema()).parquet(*folders)
+    return rows if len(folders) == 1 else latest_versions(rows, with_count=False)
+
+
+def _publication_month() -> F.Column:
+    return F.trunc(utc_date("published_at"), "month")
 
 
 def publication_months(readings: DataFrame) -> list[datetime.date]:
     """First days of the publication months present (in UTC), in order."""
-    month = F.trunc(utc_date("published_at"), "month").alias("m")
+    month = _publication_month().alias("m")
     return [r.m for r in readings.where("published_at IS NOT NULL").select(month).distinct().orderBy("m").collect()]
 
 
 def upsert_batches(spark: SparkSession, readings: DataFrame, table_path: str, stop_after: int | None = None) -> DataFrame:
     """Merge the readings into the keyed table, one publication month after the other.
 
-    The table's own record of merges names the months that it holds, so a
-    rerun resumes at the first unmerged one. ``stop_after`` pauses after that
-    many merges in this call.
+    The readings are dealt out to their months in one pass. The table's own
+    record of merges names the months that it holds, so a rerun resumes at the
+    first unmerged one. ``stop_after`` pauses after that many merges in this call.
     """
-    done = {r.label for r in _merges(spark, table_path)}
-    pending = [m for m in publication_months(readings) if m.isoformat() not in done]
-    for first in pending[:stop_after]:
-        after = (first + datetime.timedelta(days=31)).replace(day=1)
-        low, high = (F.timestamp_seconds(F.lit(calendar.timegm(d.timetuple()))) for d in (first, after))
-        merge_batch(spark, table_path, readings.where((F.col("published_at") >= low) & (F.col("published_at") < high)),
-                    label=first.isoformat())
+    done = {r.label for r in _runs(spark, table_path)}
+    pending = [m for m in publication_months(readings) if m.isoformat() not in done][:stop_after]
+    if pending:
+        batches = f"{table_path}/batches/{uuid.uuid4().hex}"
+        readings.select(*READING_FIELDS, _publication_month().alias("batch")).where(F.col("batch").between(pending[0], pending[-1])) \
+            .hint("rebalance", "batch").write.partitionBy("batch").parquet(batches)
+        for month in pending:
+            merge_batch(spark, table_path, spark.read.schema(reading_schema()).parquet(f"{batches}/batch={month}"), label=month.isoformat())
     return read_keyed(spark, table_path)
 
 
