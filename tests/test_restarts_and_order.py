@@ -12,7 +12,7 @@ from wxlake.plans.pipelines import Interrupted, create_daily_view
 from wxlake.plans.quality import quarantine_bad_lines, split_to_tables
 from wxlake.sinks import replace_table
 from wxlake.sources.observations import parse_observation_lines
-from wxlake.streaming.jobs import read_arrivals, read_latest, start_hourly_arrivals, start_ingest_lake
+from wxlake.streaming.jobs import read_arrivals, read_latest, start_dedupe, start_hourly_arrivals, start_ingest_lake
 from wxlake.workspace import new_workspace
 
 
@@ -62,6 +62,18 @@ def test_merges_do_not_write_all_stored_rows_anew(spark):
     assert written <= 2 * 18
 
 
+def test_copies_in_later_batches_are_found_without_a_state_store(spark, tmp_path):
+    old, new = datetime.datetime(2022, 1, 5), datetime.datetime(2022, 3, 5)
+    rows = [reading("VM000000001", "20220101", 1, old), reading(None, None, 2, old), reading("VM000000001", "20220101", 1, new)]
+    landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
+    for n, batch in enumerate((rows[:1] * 2, rows[1:], rows)):
+        spark.createDataFrame(batch, reading_schema()).coalesce(1).write.parquet(f"{landing}/{n}")
+        start_dedupe(read_arrivals(spark, f"{landing}/*", files_per_batch=None), sink, checkpoint).awaitTermination()
+    found = [(r.station_id, r.value, r.published_at) for r in spark.read.parquet(sink).collect()]
+    assert sorted(found, key=str) == sorted([("VM000000001", 1, old), (None, 2, old), ("VM000000001", 1, new)], key=str)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_load_stopped_between_file_years_repeats_and_skips_nothing(spark, tmp_path):
     lake, state = str(tmp_path / "lake"), str(tmp_path / "state")
     at = datetime.datetime(2022, 1, 5)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wxlake.functions.columns import MICROS_PER_DAY, country_code, hours_since_midnight, obs_date, tenths
+from wxlake.functions.columns import MICROS_PER_DAY, country_code, hours_since_midnight, obs_date, tenths, utc_date
 from wxlake.plans.increments import merge_batch, reading_schema
 from wxlake.plans.quality import validate_readings
 from wxlake.plans.reports import yearly_temperature
@@ -106,11 +106,22 @@ def start_running_counts(arrivals: DataFrame, table: str, checkpoint: str, avail
 def start_dedupe(arrivals: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct reading once, however far apart its copies arrive.
 
-    The set of rows seen is kept in the checkpointed state store.
+    What has passed is known from the sink itself, so no state grows in memory.
+    Copies agree in ``published_at``: a batch is compared with the rows of its
+    own publication months only, whose folders alone are read.
     """
-    distinct = arrivals.dropDuplicates(READING_FIELDS)
-    w = distinct.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(w, checkpoint, available_now)
+    month = F.trunc(utc_date("published_at"), "month")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*READING_FIELDS, month.alias("month"), F.lit(batch_id).cast("long").alias("batch_id"))
+        passed = read_if_written(df.sparkSession, sink, rows.schema)
+        if passed is not None:
+            first, last = rows.agg(F.min("month"), F.max("month")).first()
+            passed = passed.where((F.col("batch_id") < batch_id) & (F.col("month").between(first, last) | F.col("month").isNull()))
+            rows = passed.unionByName(rows)
+        found = rows.groupBy(*READING_FIELDS, "month").agg(F.min("batch_id").alias("found_in")).where(F.col("found_in") == batch_id)
+        _batch_writer(sink, ["month"])(found.drop("found_in"), batch_id)
+    return _start(arrivals.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def start_latest_upsert(arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
