@@ -12,7 +12,7 @@ from wxlake.plans.pipelines import Interrupted, create_daily_view
 from wxlake.plans.quality import quarantine_bad_lines, split_to_tables
 from wxlake.sinks import replace_table
 from wxlake.sources.observations import parse_observation_lines
-from wxlake.streaming.jobs import read_arrivals, read_latest, start_dedupe, start_hourly_arrivals, start_ingest_lake
+from wxlake.streaming.jobs import _routed_batch_writer, read_arrivals, read_latest, start_dedupe, start_hourly_arrivals, start_ingest_lake
 from wxlake.workspace import new_workspace
 
 
@@ -74,6 +74,26 @@ def test_copies_in_later_batches_are_found_without_a_state_store(spark, tmp_path
     assert not (tmp_path / "checkpoint" / "state").exists()
 
 
+@pytest.mark.parametrize("job", ["batch", "stream"])
+def test_rows_of_one_large_part_are_written_by_several_tasks(spark, job):
+    ws = new_workspace(spark)
+    rows = spark.range(0, 20_000, 1, 1).select(F.concat(F.lit("VM"), "id").alias("station_id"), "id")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        if job == "batch":
+            split_to_tables(spark, rows, F.col("id") % 2 == 0, ws.path("rows"), ws.table("good"), ws.table("bad"))
+        else:
+            _routed_batch_writer(ws.path("rows"), F.when(F.col("id") % 2 == 0, "good").otherwise("bad"))(rows, 0)
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    good = spark.read.parquet(f"{ws.path('rows')}/route=good")
+    assert good.count() == 10_000 and len(good.inputFiles()) > 1
+
+
 def test_load_stopped_between_file_years_repeats_and_skips_nothing(spark, tmp_path):
     lake, state = str(tmp_path / "lake"), str(tmp_path / "state")
     at = datetime.datetime(2022, 1, 5)

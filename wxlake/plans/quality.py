@@ -59,9 +59,11 @@ def split_to_tables(spark: SparkSession, rows: DataFrame, good: F.Column, root:
     One pass writes every row under ``{root}/route=good`` or ``route=bad``;
     the two tables are defined over those folders, so the rows add up to the
     input without computing the split twice or copying it to a checkpoint.
+    Rows are dealt out by station first: a writer sorts its rows by folder, and
+    one part of a well packed input can hold more of them than a task has room for.
     """
     route = F.when(good, F.lit("good")).otherwise(F.lit("bad"))
-    rows.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(root)
+    rows.withColumn("route", route).hint("rebalance", "station_id").write.mode("overwrite").partitionBy("route").parquet(root)
     for table, folder in [(good_table, "good"), (bad_table, "bad")]:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=f"{root}/route={folder}", source="parquet", schema=rows.schema)

@@ -65,9 +65,11 @@ def _routed_batch_writer(root: str, route: F.Column) -> Callable[[DataFrame, int
 
     Rows land under ``{root}/route=R/batch_id=N``, so each route folder is a
     table of its own, and a replayed batch overwrites only its own folders.
+    Rows are dealt out by station first, so that no task sorts all rows of a
+    large, well packed file.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("route", route).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (df.withColumn("route", route).withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "station_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("route", "batch_id").parquet(root))
     return write
