@@ -64,13 +64,13 @@ def test_merges_do_not_write_all_stored_rows_anew(spark):
 
 def test_copies_in_later_batches_are_found_without_a_state_store(spark, tmp_path):
     old, new = datetime.datetime(2022, 1, 5), datetime.datetime(2022, 3, 5)
-    rows = [reading("VM000000001", "20220101", 1, old), reading(None, None, 2, old), reading("VM000000001", "20220101", 1, new)]
+    rows = [reading("VM000000001", "20220101", 1, old), reading(None, None, -0.0, old), reading("VM000000001", "20220101", 1, new)]
     landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
     for n, batch in enumerate((rows[:1] * 2, rows[1:], rows)):
         spark.createDataFrame(batch, reading_schema()).coalesce(1).write.parquet(f"{landing}/{n}")
         start_dedupe(read_arrivals(spark, f"{landing}/*", files_per_batch=None), sink, checkpoint).awaitTermination()
-    found = [(r.station_id, r.value, r.published_at) for r in spark.read.parquet(sink).collect()]
-    assert sorted(found, key=str) == sorted([("VM000000001", 1, old), (None, 2, old), ("VM000000001", 1, new)], key=str)
+    found = [(r.station_id, str(r.value), r.published_at) for r in spark.read.parquet(sink).collect()]
+    assert sorted(found, key=str) == sorted([("VM000000001", "1.0", old), (None, "-0.0", old), ("VM000000001", "1.0", new)], key=str)
     assert not (tmp_path / "checkpoint" / "state").exists()
 
 

@@ -121,8 +121,10 @@ def start_dedupe(arrivals: DataFrame, sink: str, checkpoint: str, available_now:
             first, last = rows.agg(F.min("month"), F.max("month")).first()
             passed = passed.where((F.col("batch_id") < batch_id) & (F.col("month").between(first, last) | F.col("month").isNull()))
             rows = passed.unionByName(rows)
-        found = rows.groupBy(*READING_FIELDS, "month").agg(F.min("batch_id").alias("found_in")).where(F.col("found_in") == batch_id)
-        _batch_writer(sink, ["month"])(found.drop("found_in"), batch_id)
+        # Grouping turns -0.0 into 0.0, so the value is also kept as it came.
+        found = rows.groupBy(*READING_FIELDS, "month").agg(F.min("batch_id").alias("found_in"), F.first("value").alias("as_came"))
+        found = found.where(F.col("found_in") == batch_id).withColumn("value", F.col("as_came"))
+        _batch_writer(sink, ["month"])(found.drop("found_in", "as_came"), batch_id)
     return _start(arrivals.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
