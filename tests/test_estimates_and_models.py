@@ -125,3 +125,9 @@ def test_qc_classifier_beats_group_rate_baseline(spark, small_dir):
     assert 0 < sum(labels) < len(labels)
     assert all(0.0 <= r.flag_prob <= 1.0 for r in rows)
     assert _auc([r.flag_prob for r in rows], labels) >= _auc(base, labels) - 0.01
+
+
+def test_quality_model_is_fitted_on_stored_encodings(spark, tiny_dir):
+    rows = models._qc_rows(spark.read.parquet(f"{tiny_dir}/readings.parquet")).where("year < 2024")
+    _, encodings = models.train_qc_model(rows)
+    assert encodings and not [f for df in encodings.values() for f in df.inputFiles() if f.endswith("/readings.parquet")]

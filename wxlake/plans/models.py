@@ -28,7 +28,7 @@ from wxlake.operators.skew import expand_copies, key_spreads, spread_join, with_
 from wxlake.operators.stations import small_side
 from wxlake.plans.sql_fragments import DAILY_CTE
 from wxlake.sources.lake import read_table
-from wxlake.workspace import new_workspace, shared_root
+from wxlake.workspace import new_workspace, shared_root, stored
 
 # Relative size below which the regressors' covariance determinant counts as zero.
 SINGULAR_TOLERANCE = 1e-12
@@ -165,9 +165,13 @@ def qc_features(rows: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
 
 
 def train_qc_model(train_rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFrame]]:
-    """Fit encodings and a logistic regression on training rows (copies as weights)."""
-    enc = qc_encodings(train_rows)
-    feats = qc_features(train_rows, enc)
+    """Fit encodings and a logistic regression on training rows (copies as weights).
+
+    Encodings and features are stored: fitting reads the features several times,
+    and would join them anew each time.
+    """
+    enc = {name: stored(df, name) for name, df in qc_encodings(train_rows).items()}
+    feats = stored(qc_features(train_rows, enc).select(*QC_FEATURES, "label", "_weight"), "features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=QC_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -187,9 +191,9 @@ def qc_flag_classifier(spark: SparkSession, readings: DataFrame, model_dir: str,
     model.write().overwrite().save(f"{model_dir}/model")
     for name, df in enc.items():
         df.write.mode("overwrite").parquet(f"{model_dir}/{name}")
-    stored = PipelineModel.load(f"{model_dir}/model")
+    stored_model = PipelineModel.load(f"{model_dir}/model")
     stored_enc = {name: spark.read.parquet(f"{model_dir}/{name}") for name in enc}
-    scored = stored.transform(qc_features(rows.where(F.col("year") == score_year), stored_enc))
+    scored = stored_model.transform(qc_features(rows.where(F.col("year") == score_year), stored_enc))
     out = scored.select("station_id", "date_str", "element", "published_at",
                         vector_to_array("probability")[1].alias("flag_prob"), "_copies")
     return expand_copies(out)
